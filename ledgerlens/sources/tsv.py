@@ -56,9 +56,9 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Metric lines of a stored report, values as numbers (null where empty)."""
+    """Metric lines of a stored report, values as numbers (null where empty or text)."""
     lines = read_tsv(spark, path, REPORT_LINES)
-    return lines.select("metric", F.col("value").cast(DoubleType()).alias("value"))
+    return lines.select("metric", F.col("value").try_cast(DoubleType()).alias("value"))
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
