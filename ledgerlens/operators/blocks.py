@@ -157,6 +157,36 @@ def address_first_last_seen(
     )
 
 
+def first_last_seen_by(
+    tx_inputs: DataFrame,
+    tx_outputs: DataFrame,
+    tx_headers: DataFrame,
+    blocks: DataFrame,
+    address_users: DataFrame,
+) -> DataFrame:
+    """Per user: earliest and latest block time of its addresses' flows, and its block count.
+
+    Flows are reduced to (addr_id, block_id) pairs before the mapping join, so
+    the join sees each address once per block.
+    """
+    per_block = (
+        _flow_pairs(tx_inputs, tx_outputs)
+        .join(tx_times(tx_headers, blocks), "tx_id", "inner")
+        .groupBy("addr_id", "block_id")
+        .agg(F.min("block_time").alias("t"))
+    )
+    per_user_block = (
+        per_block.join(address_users, "addr_id", "inner")
+        .groupBy("user_id", "block_id")
+        .agg(F.min("t").alias("t"))
+    )
+    return per_user_block.groupBy("user_id").agg(
+        F.min("t").alias("first_seen"),
+        F.max("t").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_blocks"),
+    )
+
+
 def address_balance_history(
     tx_inputs: DataFrame, tx_outputs: DataFrame, tx_headers: DataFrame, blocks: DataFrame
 ) -> DataFrame:

@@ -90,6 +90,25 @@ def ledger_ratios(counts: DataFrame, total_value: DataFrame) -> DataFrame:
     )
 
 
+def coinbase_payouts(tx_headers: DataFrame, tx_outputs: DataFrame) -> DataFrame:
+    """Per receiving address: outputs of coinbase transactions and their value.
+
+    Shows how newly minted value concentrates on mining-pool addresses.  The
+    coinbase set is a semi join on tx_id, so outputs are never duplicated.
+    """
+    coinbase = coinbase_transactions(tx_headers)
+    return (
+        tx_outputs.where(F.col("addr_id").isNotNull())
+        .join(coinbase, "tx_id", "left_semi")
+        .groupBy("addr_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_outputs"),
+            F.countDistinct("tx_id").alias("n_transactions"),
+            sum_or_zero("amount").alias("value"),
+        )
+    )
+
+
 COINBASE_TRANSACTIONS_SQL = "SELECT tx_id FROM tx_headers WHERE n_inputs = 0"
 TRANSACTIONS_WITH_HASH_SQL = """
 SELECT h.tx_id, h.block_id, h.n_inputs, h.n_outputs, x.tx_hash
@@ -126,3 +145,9 @@ FROM (SELECT count(*) AS n FROM tx_headers) t, (SELECT count(*) AS n FROM addres
      (SELECT count(*) AS n FROM blocks) b,
      (SELECT CAST(coalesce(sum(amount), 0) AS BIGINT) AS total FROM tx_outputs) v
 """
+COINBASE_PAYOUTS_SQL = """
+SELECT o.addr_id, count(*) AS n_outputs, count(DISTINCT o.tx_id) AS n_transactions,
+       CAST(coalesce(sum(o.amount), 0) AS BIGINT) AS value
+FROM tx_outputs o WHERE o.addr_id IS NOT NULL AND o.tx_id IN (SELECT tx_id FROM tx_headers WHERE n_inputs = 0)
+GROUP BY o.addr_id
+"""

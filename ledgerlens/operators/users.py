@@ -261,6 +261,14 @@ USER_FLOWS_SQL = with_users_sql(
           GROUP BY i.tx_id) s ON s.tx_id = t.tx_id
     GROUP BY 1, 2"""
 )
+USER_FIRST_LAST_SEEN_SQL = with_users_sql(
+    """SELECT u.user_id, min(b.block_time) AS first_seen, max(b.block_time) AS last_seen,
+           count(DISTINCT b.block_id) AS n_blocks
+    FROM (SELECT tx_id, addr_id FROM tx_inputs UNION ALL SELECT tx_id, addr_id FROM tx_outputs) f
+    JOIN address_users u USING (addr_id)
+    JOIN tx_headers h ON h.tx_id = f.tx_id JOIN blocks b ON b.block_id = h.block_id
+    GROUP BY u.user_id"""
+)
 USER_REPORT_SQL = with_users_sql(
     f"""SELECT c.n AS n_users, r.user_id AS richest_user_id, r.balance AS richest_balance,
        b.total AS total_balance, b.total / nullif(c.n, 0) AS avg_balance,

@@ -55,6 +55,11 @@ def max_input_transactions(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return tr.max_input_transactions(book.tx_headers, book.tx_hashes)
 
 
+def coinbase_payouts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    book = ledger(spark, ledger_dir)
+    return tr.coinbase_payouts(book.tx_headers, book.tx_outputs)
+
+
 def ledger_ratios(spark: SparkSession, ledger_dir: str) -> DataFrame:
     book = ledger(spark, ledger_dir)
     counts = tr.ledger_counts(book.tx_headers, book.addresses, book.blocks)

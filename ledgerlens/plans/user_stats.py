@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from ledgerlens.operators import blocks as bl
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators import transactions as tr
 from ledgerlens.operators import users as us
@@ -92,6 +93,11 @@ def user_flows(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return us.user_flows(book.tx_inputs, book.tx_outputs, users)
 
 
+def user_first_last_seen(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    book, users = _book_and_users(spark, ledger_dir)
+    return bl.first_last_seen_by(book.tx_inputs, book.tx_outputs, book.tx_headers, book.blocks, users)
+
+
 USER_REPORT_SCHEMA = StructType(
     [
         StructField("n_users", LongType()),
