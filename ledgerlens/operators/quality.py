@@ -166,14 +166,14 @@ def orphan_transactions(tx_inputs: DataFrame, tx_outputs: DataFrame, tx_headers:
     return counts.join(tx_headers.select("tx_id"), "tx_id", "left_anti")
 
 
-def _extra_copies(flows: DataFrame, key: list[str], name: str) -> DataFrame:
-    per_key = flows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias(name))
-
-
-def _null_rows(flows: DataFrame, name: str) -> DataFrame:
-    return flows.agg(
-        F.count(F.when(F.col("addr_id").isNull() | F.col("amount").isNull(), 1)).alias(name)
+def _copies_and_nulls(flows: DataFrame, key: list[str], dup_name: str, null_name: str) -> DataFrame:
+    """Rows beyond the first per key, and rows with a null address or amount, in one pass."""
+    is_null = (F.col("addr_id").isNull() | F.col("amount").isNull()).cast("bigint")
+    per_key = flows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.sum(is_null).alias("nulls"))
+    zero = F.lit(0).cast("bigint")
+    return per_key.agg(
+        F.coalesce(F.sum(F.col("n") - 1), zero).alias(dup_name),
+        F.coalesce(F.sum("nulls"), zero).alias(null_name),
     )
 
 
@@ -186,10 +186,8 @@ def validate_ledger(
 ) -> DataFrame:
     """One row counting each kind of defect."""
     parts = [
-        _extra_copies(tx_inputs, INPUT_KEY, "dup_input_rows"),
-        _extra_copies(tx_outputs, OUTPUT_KEY, "dup_output_rows"),
-        _null_rows(tx_inputs, "null_input_rows"),
-        _null_rows(tx_outputs, "null_output_rows"),
+        _copies_and_nulls(tx_inputs, INPUT_KEY, "dup_input_rows", "null_input_rows"),
+        _copies_and_nulls(tx_outputs, OUTPUT_KEY, "dup_output_rows", "null_output_rows"),
         row_count(dangling_inputs(tx_inputs, tx_outputs), "dangling_inputs"),
         row_count(double_spent_outputs(tx_inputs), "double_spent_outputs"),
         row_count(header_count_mismatches(tx_headers, tx_inputs, tx_outputs), "header_mismatches"),
@@ -203,7 +201,19 @@ def validate_ledger(
     report = parts[0]
     for part in parts[1:]:
         report = report.crossJoin(part)
-    return report
+    return report.select(
+        "dup_input_rows",
+        "dup_output_rows",
+        "null_input_rows",
+        "null_output_rows",
+        "dangling_inputs",
+        "double_spent_outputs",
+        "header_mismatches",
+        "orphan_transactions",
+        "missing_hashes",
+        "headers_without_block",
+        "late_blocks",
+    )
 
 
 CLEAN_TX_INPUTS_SQL = """

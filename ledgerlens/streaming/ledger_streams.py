@@ -55,8 +55,15 @@ def run_update_query(aggregated: DataFrame, sink_path: str, checkpoint: str) ->
     query.awaitTermination()
 
 
-def latest_rows(spark: SparkSession, sink_path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The last emitted value of every key over all micro-batches in the sink."""
+def latest_rows(
+    spark: SparkSession, sink_path: str, keys: list[str], values: list[str], schema: StructType
+) -> DataFrame:
+    """The last emitted value of every key over all micro-batches in the sink.
+
+    ``schema`` is the aggregate's schema, used when no batch has been written.
+    """
+    if not storage.exists(spark, sink_path):
+        return spark.createDataFrame([], schema).select(*keys, *values)
     rows = spark.read.parquet(sink_path)
     picked = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
@@ -84,7 +91,7 @@ def stream_address_balances(
         )
     )
     run_update_query(totals, f"{work_dir}/sink", f"{work_dir}/checkpoint")
-    latest = latest_rows(spark, f"{work_dir}/sink", ["addr_id"], ["received", "spent"])
+    latest = latest_rows(spark, f"{work_dir}/sink", ["addr_id"], ["received", "spent"], totals.schema)
     return latest.select(
         "addr_id", "received", "spent", (F.col("received") - F.col("spent")).alias("balance")
     )
@@ -113,7 +120,7 @@ def stream_daily_activity(
         .agg(F.coalesce(F.sum("amount"), F.lit(0).cast("bigint")).alias("value"))
     )
     run_update_query(per_tx, f"{work_dir}/sink", f"{work_dir}/checkpoint")
-    latest = latest_rows(spark, f"{work_dir}/sink", ["day", "tx_id"], ["value"])
+    latest = latest_rows(spark, f"{work_dir}/sink", ["day", "tx_id"], ["value"], per_tx.schema)
     return latest.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum("value").alias("output_value")
     )
@@ -152,7 +159,11 @@ def stream_unspent_outputs(
     )
     run_update_query(state, f"{work_dir}/sink", f"{work_dir}/checkpoint")
     latest = latest_rows(
-        spark, f"{work_dir}/sink", ["tx_id", "output_seq"], ["has_output", "spent", "addr_id", "amount"]
+        spark,
+        f"{work_dir}/sink",
+        ["tx_id", "output_seq"],
+        ["has_output", "spent", "addr_id", "amount"],
+        state.schema,
     )
     return latest.where((F.col("has_output") == 1) & (F.col("spent") == 0)).select(
         "tx_id", "output_seq", "addr_id", "amount"
