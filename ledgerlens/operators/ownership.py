@@ -63,31 +63,76 @@ def known_members(members: DataFrame) -> DataFrame:
     return members.where(known_address("addr_id"))
 
 
-def ownership_edges(members: DataFrame) -> DataFrame:
-    """Per transaction, link each member to the first and the previous member.
+def _positions(members: DataFrame) -> DataFrame:
+    """Members collapsed to one row per position with its number of copies.
 
-    Members are ordered by side, then seq.  Position i >= 2 yields the set
-    {(a1, ai), (a(i-1), ai)} without self-loops; equal edges from different
-    positions stay repeated.  The window holds one transaction at a time.
+    Copies of a row are identical, so a position is (tx_id, side, seq) with one
+    address; counting them first keeps a heavily repeated row to one row.
     """
+    return members.groupBy("tx_id", "side", "seq", "addr_id").agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _linked_positions(positions: DataFrame) -> DataFrame:
+    """Each position with its transaction's first address and the previous position's."""
     order = Window.partitionBy("tx_id").orderBy("side", "seq")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    linked = members.select(
+    return positions.select(
         "tx_id",
         F.col("addr_id").alias("dst"),
+        "copies",
         F.first("addr_id").over(running).alias("first_addr"),
         F.lag("addr_id").over(order).alias("prev_addr"),
-    ).where(F.col("prev_addr").isNotNull())
-    pairs = F.array_distinct(
-        F.array(
-            F.struct(F.col("first_addr").alias("src"), F.col("dst")),
-            F.struct(F.col("prev_addr").alias("src"), F.col("dst")),
+    )
+
+
+def ownership_edges(members: DataFrame) -> DataFrame:
+    """Per transaction, link each member to the first and the previous member.
+
+    Members are ordered by side, then seq.  Position i >= 2 yields the set
+    {(a1, ai), (a(i-1), ai)} without self-loops; equal edges from different
+    positions stay repeated.  With c copies of a member a (after the first
+    position), the first copy yields both edges and each further copy, whose
+    previous member is a itself, yields (a1, a) again; so (a1, a) appears c
+    times and (prev, a) once unless it equals (a1, a).  Copies are counted
+    before the per-transaction window, which then sees each position once.
+    """
+    linked = _linked_positions(_positions(members)).where(F.col("prev_addr").isNotNull())
+    first_edge = F.struct(
+        F.col("first_addr").alias("src"),
+        F.when(F.col("first_addr") != F.col("dst"), F.col("copies")).otherwise(F.lit(0)).alias("n"),
+    )
+    prev_edge = F.struct(
+        F.col("prev_addr").alias("src"),
+        F.when(
+            (F.col("prev_addr") != F.col("dst")) & (F.col("prev_addr") != F.col("first_addr")), F.lit(1)
         )
+        .otherwise(F.lit(0))
+        .cast("bigint")
+        .alias("n"),
+    )
+    edges = linked.select("tx_id", "dst", F.explode(F.array(first_edge, prev_edge)).alias("e")).where(
+        F.col("e.n") > 0
+    )
+    return edges.select(
+        F.col("e.src").alias("src"),
+        "dst",
+        "tx_id",
+        F.explode(F.array_repeat(F.lit(True), F.col("e.n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
+
+
+def edge_set(members: DataFrame) -> DataFrame:
+    """The set of first/previous-member edges; copies of a member add nothing to a set."""
+    positions = members.select("tx_id", "side", "seq", "addr_id").distinct().withColumn(
+        "copies", F.lit(1).cast("bigint")
     )
+    linked = _linked_positions(positions).where(F.col("prev_addr").isNotNull())
+    pairs = F.array(F.col("first_addr"), F.col("prev_addr"))
     return (
-        linked.select("tx_id", F.explode(pairs).alias("e"))
-        .select(F.col("e.src").alias("src"), F.col("e.dst").alias("dst"), "tx_id")
+        linked.select("tx_id", "dst", F.explode(pairs).alias("src"))
         .where(F.col("src") != F.col("dst"))
+        .select("src", "dst", "tx_id")
+        .distinct()
     )
 
 
@@ -103,7 +148,7 @@ def known_edges(edges: DataFrame) -> DataFrame:
 def build_ownership_edges(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
     """Distinct edge list of both heuristics, as the edge-construction job stores it."""
     members = known_members(control_members(tx_inputs, single_output_transactions(tx_outputs)))
-    return distinct_edges(ownership_edges(members))
+    return edge_set(members)
 
 
 def listed_members(tx_inputs: DataFrame, tx_outputs: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -119,11 +164,16 @@ def listed_members(tx_inputs: DataFrame, tx_outputs: DataFrame, addresses: DataF
 
 
 def star_edges(members: DataFrame) -> DataFrame:
-    """Link every member of a transaction to its lowest member: (src=low, dst)."""
-    per_tx = Window.partitionBy("tx_id")
-    anchored = members.select("addr_id", F.min("addr_id").over(per_tx).alias("anchor"))
+    """Link every member of a transaction to its lowest member: (src=low, dst).
+
+    The lowest member is a grouped minimum (partial aggregation), joined back
+    with one row per transaction, so even a transaction holding a large share
+    of all members is split across tasks by the join.
+    """
+    anchors = members.groupBy("tx_id").agg(F.min("addr_id").alias("anchor"))
     return (
-        anchored.where(F.col("addr_id") != F.col("anchor"))
+        members.join(anchors, "tx_id", "inner")
+        .where(F.col("addr_id") != F.col("anchor"))
         .select(F.col("anchor").alias("src"), F.col("addr_id").alias("dst"))
         .distinct()
     )

@@ -39,14 +39,13 @@ def ownership_edges(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def distinct_edges(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    return ow.distinct_edges(ownership_edges(spark, ledger_dir))
+    return ow.edge_set(known_members(spark, ledger_dir))
 
 
 def known_edges(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Edges stored with -1 as an ordinary member, with the -1 edges then removed."""
     members = control_members(spark, ledger_dir).where(F.col("addr_id").isNotNull())
-    stored = ow.distinct_edges(ow.ownership_edges(members))
-    return ow.known_edges(stored)
+    return ow.known_edges(ow.edge_set(members))
 
 
 def write_edge_build(spark: SparkSession, ledger_dir: str, output_dir: str | None = None) -> str:
@@ -59,7 +58,7 @@ def write_edge_build(spark: SparkSession, ledger_dir: str, output_dir: str | Non
     members = ow.control_members(book.tx_inputs, stored_singles)
     write_tsv(members, f"{root}/members")
     stored_members = read_tsv(spark, f"{root}/members", members.schema)
-    edges = ow.distinct_edges(ow.ownership_edges(ow.known_members(stored_members)))
+    edges = ow.edge_set(ow.known_members(stored_members))
     write_tsv(edges, f"{root}/edges")
     return f"{root}/edges"
 

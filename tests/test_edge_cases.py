@@ -74,3 +74,32 @@ def test_unlisted_member_does_not_split_or_join_users(spark):
 def test_transaction_without_hash_drops_out(spark):
     book = ledger_of(spark, tx_headers=[(1, 0, 0, 1), (2, 0, 0, 1)], tx_hashes=[(1, "a")])
     assert bag(tr.transactions_with_hash(book.tx_headers, book.tx_hashes).collect()) == bag([(1, 0, 0, 1, "a")])
+
+
+def brute_force_edges(members):
+    """Per-position definition: position i >= 2 yields {(a1, ai), (a(i-1), ai)} minus self-loops."""
+    by_tx = {}
+    for tx, side, seq, addr in members:
+        by_tx.setdefault(tx, []).append((side, seq, addr))
+    out = []
+    for tx, rows in by_tx.items():
+        addrs = [a for _, _, a in sorted(rows)]
+        for i in range(1, len(addrs)):
+            out.extend((s, addrs[i], tx) for s in {addrs[0], addrs[i - 1]} if s != addrs[i])
+    return out
+
+
+def test_ownership_edges_with_repeated_members_match_the_definition(spark):
+    import random
+
+    rng = random.Random(4)
+    members = []
+    for tx in range(40):
+        for seq in range(rng.randrange(1, 8)):
+            addr = rng.choice([1, 2, 3, 4, 5])
+            members.extend([(tx, 0, seq, addr)] * rng.choice([1, 1, 2, 5]))
+        if rng.random() < 0.5:
+            members.append((tx, 1, 0, rng.choice([1, 2, 6])))
+    frame = spark.createDataFrame(members, "tx_id bigint, side int, seq int, addr_id bigint")
+    assert bag(ow.ownership_edges(frame).collect()) == bag(brute_force_edges(members))
+    assert bag(ow.edge_set(frame).collect()) == bag(set(brute_force_edges(members)))
