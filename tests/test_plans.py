@@ -32,3 +32,32 @@ def test_edge_construction_has_no_python_and_no_global_window(spark, data_root):
     plan = ow.build_ownership_edges(book.tx_inputs, book.tx_outputs)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
+
+
+def test_hot_address_join_is_split_by_adaptive_execution(spark, data_root):
+    from ledgerlens.operators import users as us
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        folder = os.path.join(data_root, "sf0.01")
+        # Many map tasks, as on a cluster; the service address holds a tenth of all inputs.
+        inputs = spark.read.parquet(f"{folder}/tx_inputs.parquet").repartition(16)
+        mapping = spark.read.parquet(f"{folder}/addresses.parquet").selectExpr("addr_id", "addr_id AS user_id")
+        plan = executed(us.with_user(inputs, mapping))
+        assert "skew=true" in plan
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
