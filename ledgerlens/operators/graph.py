@@ -51,17 +51,26 @@ def orient(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     )
 
 
+def _distinct_by_hi(edges: DataFrame) -> DataFrame:
+    """Distinct edges, hash-partitioned by ``hi`` so the next grouping on hi needs no shuffle."""
+    return edges.repartition("hi").dropDuplicates(["hi", "lo"])
+
+
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of each vertex to that vertex's minimum."""
     lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     linked = edges.join(lowest.withColumnRenamed("hi", "lo"), "lo", "left").select(
         "hi", F.coalesce("m", "lo").alias("lo")
     )
-    return linked.distinct()
+    return _distinct_by_hi(linked)
 
 
 def small_star(edges: DataFrame) -> DataFrame:
-    """Link each vertex and its smaller neighbours to the lowest of them."""
+    """Link each vertex and its smaller neighbours to the lowest of them.
+
+    Given edges partitioned by hi (as ``large_star`` leaves them), the grouping
+    and the join below reuse that partitioning.
+    """
     lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
     spokes = (
         edges.join(lowest, "hi", "inner")
@@ -69,7 +78,7 @@ def small_star(edges: DataFrame) -> DataFrame:
         .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     )
     centres = lowest.select("hi", F.col("m").alias("lo"))
-    return spokes.unionByName(centres).distinct()
+    return _distinct_by_hi(spokes.unionByName(centres))
 
 
 def star_violations(edges: DataFrame) -> DataFrame:
