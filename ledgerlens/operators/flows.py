@@ -10,7 +10,7 @@ task sees more than one row per key and map partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ratio, sum_or_zero
@@ -148,6 +148,44 @@ def address_activity(tx_inputs: DataFrame, tx_outputs: DataFrame, addresses: Dat
     )
 
 
+SIDE_SPENT = 0
+SIDE_RECEIVED = 1
+
+
+def flow_pairs(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
+    """Flows reduced to one row per (tx_id, addr_id, side): row count and amount.
+
+    side 0 is spent (inputs), side 1 received (outputs); rows with a null
+    address keep their own group so that totals over all rows stay exact.
+    The rows are hash-partitioned by tx_id, which also satisfies later
+    groupings that start with tx_id, and the table is small enough to feed
+    every statistic of a report: one scan of each flow table, one shuffle.
+    """
+    spent = tx_inputs.select("tx_id", "addr_id", F.lit(SIDE_SPENT).alias("side"), "amount")
+    received = tx_outputs.select("tx_id", "addr_id", F.lit(SIDE_RECEIVED).alias("side"), "amount")
+    return (
+        spent.unionByName(received)
+        .repartition("tx_id")
+        .groupBy("tx_id", "addr_id", "side")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    )
+
+
+def side_sum(side: int, column: str = "amount") -> Column:
+    """Sum of ``column`` over rows of one side, 0 when there are none."""
+    return sum_or_zero(F.when(F.col("side") == side, F.col(column)))
+
+
+def balances_from_pairs(pairs: DataFrame, key: str = "addr_id") -> DataFrame:
+    """received, spent and balance per non-null key from (key, side, amount) rows."""
+    totals = (
+        pairs.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(side_sum(SIDE_RECEIVED).alias("received"), side_sum(SIDE_SPENT).alias("spent"))
+    )
+    return totals.select(key, "received", "spent", (F.col("received") - F.col("spent")).alias("balance"))
+
+
 def address_tx_counts(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
     """Distinct transactions per address as spender, receiver and either.
 

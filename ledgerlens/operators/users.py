@@ -127,6 +127,19 @@ def largest_payment_to_richest_user(
     )
 
 
+def user_tx_sides(pairs: DataFrame, address_users: DataFrame) -> DataFrame:
+    """Per (tx_id, user_id, side): rows and amount, from ``flows.flow_pairs`` rows.
+
+    One join of the per-(transaction, address) aggregate with the mapping feeds
+    user balances, both pair tables and the largest payment.
+    """
+    return (
+        pairs.join(address_users, "addr_id", "inner")
+        .groupBy("tx_id", "user_id", "side")
+        .agg(F.sum("n").alias("n"), sum_or_zero("amount").alias("amount"))
+    )
+
+
 def cluster_sizes(address_users: DataFrame) -> DataFrame:
     return address_users.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_addresses"))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from ledgerlens.functions.columns import ratio
 from ledgerlens.operators import blocks as bl
 from ledgerlens.operators import flows as fl
-from ledgerlens.operators import transactions as tr
 from ledgerlens.operators import users as us
 from ledgerlens.plans.common import ledger, stored_address_users
 from ledgerlens.session import new_path
@@ -117,22 +118,42 @@ USER_REPORT_SCHEMA = StructType(
 )
 
 
-def user_report_row(book, users: DataFrame) -> DataFrame:
-    """All user statistics in one row; parts without an answer are null."""
-    balances = us.user_balances(book.tx_inputs, book.tx_outputs, users)
+def user_report_row(
+    book, users: DataFrame, pairs: DataFrame | None = None, sides: DataFrame | None = None
+) -> DataFrame:
+    """All user statistics in one row; parts without an answer are null.
+
+    The flows are reduced per (transaction, address, side) (``pairs``) and
+    joined with the mapping once (``sides``); balances, pair counts and the
+    largest payment all derive from that one labelled table.
+    """
+    pairs = pairs if pairs is not None else fl.flow_pairs(book.tx_inputs, book.tx_outputs)
+    sides = sides if sides is not None else us.user_tx_sides(pairs, users)
+    balances = fl.balances_from_pairs(sides, "user_id")
     n_users = us.user_count(users)
     summary = fl.balance_summary(balances, n_users, "n_users")
-    tx_outputs = us.user_tx_outputs(book.tx_outputs, users)
-    activity = fl.activity(us.user_tx_inputs(book.tx_inputs, users), tx_outputs, n_users, "n_users")
+    counts = sides.agg(
+        F.count(F.when(F.col("side") == fl.SIDE_SPENT, 1)).alias("n_input_pairs"),
+        F.count(F.when(F.col("side") == fl.SIDE_RECEIVED, 1)).alias("n_output_pairs"),
+    )
+    total = pairs.agg(fl.side_sum(fl.SIDE_RECEIVED).alias("total_output_value"))
     richest = fl.richest(balances, "user_id")
-    payment = us.largest_payment_to_richest_user(richest, tx_outputs, book.tx_hashes).select(
+    received = sides.where(F.col("side") == fl.SIDE_RECEIVED).select(
+        "tx_id", "user_id", F.col("amount").alias("received")
+    )
+    payment = us.largest_payment_to_richest_user(richest, received, book.tx_hashes).select(
         F.col("tx_id").alias("largest_payment_tx_id"),
         F.col("received").alias("largest_payment"),
         F.col("tx_hash").alias("largest_payment_hash"),
     )
     row = (
-        summary.crossJoin(activity)
-        .crossJoin(tr.output_value_total(book.tx_outputs))
+        summary.crossJoin(counts)
+        .crossJoin(total)
+        .select(
+            "*",
+            ratio("n_input_pairs", "n_users").alias("avg_input_txs"),
+            ratio("n_output_pairs", "n_users").alias("avg_output_txs"),
+        )
         .join(
             richest.select(
                 F.col("user_id").alias("richest_user_id"), F.col("balance").alias("richest_balance")
@@ -148,5 +169,11 @@ def user_report(spark: SparkSession, ledger_dir: str, output_path: str | None =
     """Compute the user report over the stored mapping, store it, read it back."""
     book, users = _book_and_users(spark, ledger_dir)
     path = output_path or new_path(spark, "user_report")
-    write_report(user_report_row(book, users), path)
+    pairs = fl.flow_pairs(book.tx_inputs, book.tx_outputs).persist(StorageLevel.MEMORY_AND_DISK)
+    sides = us.user_tx_sides(pairs, users).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_report(user_report_row(book, users, pairs, sides), path)
+    finally:
+        sides.unpersist()
+        pairs.unpersist()
     return read_report(spark, path, USER_REPORT_SCHEMA)
