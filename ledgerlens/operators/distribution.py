@@ -10,7 +10,10 @@ each range computes its local running counts, and a summary row per range
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,6 +29,10 @@ def balance_histogram(balances: DataFrame) -> DataFrame:
     )
 
 
+# The Arrow batch functions below run in Python workers; shipping them by value
+# means workers need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RANKED = StructType(
     [
         StructField("part", LongType(), False),

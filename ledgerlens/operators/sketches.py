@@ -13,11 +13,18 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+# The Arrow batch functions below run in Python workers; shipping them by value
+# means workers need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ACTIVE_ADDRESS_RSD = 0.004
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
