@@ -29,15 +29,12 @@ def _is_parquet(path: str) -> bool:
 def read_tsv(
     spark: SparkSession, path: str, schema: StructType, mode: str = "PERMISSIVE"
 ) -> DataFrame:
-    """Read headerless tab-separated text with a fixed positional schema."""
-    return spark.read.csv(
-        path,
-        schema=schema,
-        sep="\t",
-        header=False,
-        mode=mode,
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
-    )
+    """Read headerless tab-separated text with a fixed positional schema.
+
+    Timestamps use Spark's lenient default parsing: ISO text with a 'T' or a
+    space, fractions up to microseconds, an optional zone (session zone else).
+    """
+    return spark.read.csv(path, schema=schema, sep="\t", header=False, mode=mode)
 
 
 def scan_table(

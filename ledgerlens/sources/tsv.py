@@ -25,7 +25,13 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     holds exactly one data file; use it only for outputs of bounded size.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").csv(path, sep="\t", header=False, nullValue="")
+    out.write.mode("errorifexists").csv(
+        path,
+        sep="\t",
+        header=False,
+        nullValue="",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    )
 
 
 def round_trip_tsv(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:

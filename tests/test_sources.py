@@ -92,3 +92,21 @@ def test_parquet_scan_prunes_columns(spark, data_root):
     plan = frame.select("addr_id", "amount")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<addr_id:bigint,amount:bigint>" in plan
     assert frame.schema == TX_INPUTS
+
+
+def test_block_times_round_trip_with_microseconds(spark, scratch):
+    import datetime as dt
+
+    from ledgerlens.model import BLOCKS
+
+    when = dt.datetime(2011, 1, 20, 5, 41, 49, 294877, tzinfo=dt.timezone.utc)
+    frame = spark.createDataFrame([(1, "00ab", when, 5), (2, None, None, None)], BLOCKS)
+    back = round_trip_tsv(frame, os.path.join(scratch, "blocks"))
+    assert bag(back.collect()) == bag(frame.collect())
+
+
+def test_block_export_accepts_space_separated_times(spark, scratch):
+    path = write_lines(scratch, "blocks.tsv", ["1\tab\t2011-01-20 05:41:49.294877\t5", "2\tcd\tlater\t6"])
+    rows = src.scan_blocks(spark, path).collect()
+    assert rows[0].block_time is not None and rows[0].block_time.microsecond == 294877
+    assert rows[1].block_time is None and rows[1].n_tx == 6
