@@ -1,9 +1,11 @@
 """Batch-maintained tables: address balances and the address-to-user mapping.
 
 Flows arrive as consecutive tx_id ranges, every transaction whole in one
-batch.  Each batch is merged into a stored table (``VersionedTable``) whose
-commit log records applied batches, so a restart neither skips nor applies a
-batch twice.  Batch ids are derived from the tx_id range and must be stable
+batch.  Each batch writes only its delta to a stored table
+(``VersionedTable``): per-address totals for balances, relabelled addresses
+for the mapping.  Readers merge the base with the deltas, and every few
+batches a compaction writes a new base.  The commit log records applied
+batches, so a restart neither skips nor applies a batch twice.  Batch ids are derived from the tx_id range and must be stable
 across restarts.
 """
 
@@ -53,25 +55,37 @@ def tx_ranges(tx_inputs: DataFrame, tx_outputs: DataFrame, n_batches: int) -> li
     return [TxRange(start, min(start + step, hi)) for start in range(lo, hi, step)]
 
 
+def _sum_balances(base: DataFrame, deltas: list[tuple[int, DataFrame]]) -> DataFrame:
+    """Stored balances plus the batch deltas after them, summed per address."""
+    rows = base.select("addr_id", "received", "spent")
+    for _, delta in deltas:
+        rows = rows.unionByName(delta.select("addr_id", "received", "spent"))
+    totals = rows.groupBy("addr_id").agg(F.sum("received").alias("received"), F.sum("spent").alias("spent"))
+    return totals.select(
+        "addr_id", "received", "spent", (F.col("received") - F.col("spent")).alias("balance")
+    )
+
+
+def stored_balances(table: VersionedTable) -> DataFrame | None:
+    """The balance table as of its last applied batch."""
+    return table.current(_sum_balances)
+
+
 def merge_balances_batch(
     table: VersionedTable, tx_inputs: DataFrame, tx_outputs: DataFrame, batch_id: str
 ) -> None:
-    """Add one batch's received and spent per address to the stored balances."""
+    """Add one batch's received and spent per address to the stored balances.
+
+    Only the batch's per-address totals are written; addresses not yet stored
+    are inserted and stored ones updated when the deltas are merged.
+    """
     if batch_id in table.applied():
         return
-    delta = fl.address_balances(tx_inputs, tx_outputs).select("addr_id", "received", "spent")
-    stored = table.latest()
-    if stored is not None:
-        delta = (
-            stored.select("addr_id", "received", "spent")
-            .unionByName(delta)
-            .groupBy("addr_id")
-            .agg(F.sum("received").alias("received"), F.sum("spent").alias("spent"))
-        )
-    merged = delta.select(
-        "addr_id", "received", "spent", (F.col("received") - F.col("spent")).alias("balance")
-    )
-    table.commit(merged, batch_id)
+    delta = fl.address_balances(tx_inputs, tx_outputs)
+    if table.current(_sum_balances) is None:
+        table.commit_base(delta, batch_id)
+    else:
+        table.commit_delta(delta, batch_id, _sum_balances)
 
 
 def merge_address_balances(
@@ -87,7 +101,7 @@ def merge_address_balances(
         merge_balances_batch(
             table, batch.select(book.tx_inputs), batch.select(book.tx_outputs), batch.batch_id
         )
-    stored = table.latest()
+    stored = stored_balances(table)
     if stored is None:
         return fl.address_balances(book.tx_inputs, book.tx_outputs).limit(0)
     return stored
@@ -108,14 +122,10 @@ def merge_cluster_batch(
     """
     if batch_id in table.applied():
         return
-    mapping = table.latest()
+    mapping = stored_mapping(table)
     if mapping is None:
-        mapping = (
-            addresses.where(F.col("addr_id").isNotNull())
-            .select("addr_id")
-            .distinct()
-            .select("addr_id", F.col("addr_id").alias("user_id"))
-        )
+        table.commit_base(singleton_users(addresses), None)
+        mapping = stored_mapping(table)
     links = star_edges(listed_members(tx_inputs, tx_outputs, addresses))
     src_user = mapping.select(F.col("addr_id").alias("src"), F.col("user_id").alias("su"))
     dst_user = mapping.select(F.col("addr_id").alias("dst"), F.col("user_id").alias("du"))
@@ -127,10 +137,33 @@ def merge_cluster_batch(
     state = f"{table.root}/_components/{len(table.commits()):05d}-{batch_id_slug(batch_id)}"
     merged = component_edges(user_links, state_dir=state)
     relabel = merged.select(F.col("hi").alias("user_id"), F.col("lo").alias("new_user_id"))
-    updated = mapping.join(relabel, "user_id", "left").select(
-        "addr_id", F.coalesce("new_user_id", "user_id").alias("user_id")
+    changed = mapping.join(relabel, "user_id", "inner").select(
+        "addr_id", F.col("new_user_id").alias("user_id")
+    )
+    table.commit_delta(changed, batch_id, _latest_users)
+
+
+def singleton_users(addresses: DataFrame) -> DataFrame:
+    """Every listed address as its own user."""
+    return (
+        addresses.where(F.col("addr_id").isNotNull())
+        .select("addr_id")
+        .distinct()
+        .select("addr_id", F.col("addr_id").alias("user_id"))
     )
-    table.commit(updated, batch_id)
+
+
+def _latest_users(base: DataFrame, deltas: list[tuple[int, DataFrame]]) -> DataFrame:
+    """The mapping with each address's latest relabelling applied."""
+    rows = base.select("addr_id", "user_id", F.lit(-1).alias("version"))
+    for version, delta in deltas:
+        rows = rows.unionByName(delta.select("addr_id", "user_id", F.lit(version).alias("version")))
+    return rows.groupBy("addr_id").agg(F.max_by("user_id", "version").alias("user_id"))
+
+
+def stored_mapping(table: VersionedTable) -> DataFrame | None:
+    """The address-to-user mapping as of its last applied batch."""
+    return table.current(_latest_users)
 
 
 def batch_id_slug(batch_id: str) -> str:
@@ -154,12 +187,5 @@ def incremental_cluster_addresses(
             batch.select(book.tx_outputs),
             batch.batch_id,
         )
-    stored = table.latest()
-    if stored is None:
-        return (
-            book.addresses.where(F.col("addr_id").isNotNull())
-            .select("addr_id")
-            .distinct()
-            .select("addr_id", F.col("addr_id").alias("user_id"))
-        )
-    return stored
+    stored = stored_mapping(table)
+    return stored if stored is not None else singleton_users(book.addresses)

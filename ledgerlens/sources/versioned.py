@@ -1,47 +1,81 @@
-"""A table kept current by batches, stored as immutable versions.
-
-Each applied batch writes a complete new version of the table to a fresh
-folder and then a small commit record naming the batch and the folder.  Only
-committed versions are read, so a run that stops between the two steps leaves
-an ignored folder and the batch is applied again on restart; a batch that is
-already recorded is skipped, so applying it twice changes nothing.  Readers
-see either the old or the new version, never a partial one.
+"""A table kept current by batches: a base version plus a log of deltas.
+
+Each applied batch writes only its delta (the rows it adds or changes) to a
+fresh folder and then a small commit record naming the batch, the folder and
+its kind.  Readers merge the last base with the deltas after it; every few
+batches a compaction writes the merged table as a new base, so reads stay
+bounded while each batch writes only what it changed.
+
+Only committed folders are read, so a run that stops between writing data and
+its record leaves an ignored folder and the batch is applied again on
+restart; a batch that is already recorded is skipped, so applying it twice
+changes nothing.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.sources import storage
 
+BASE = "base"
+DELTA = "delta"
+
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
+        self.compact_every = compact_every
 
     def commits(self) -> list[dict]:
         names = [n for n in storage.list_names(self.spark, self.log) if n.endswith(".json")]
         return [json.loads(storage.read_text(self.spark, f"{self.log}/{n}")) for n in sorted(names)]
 
     def applied(self) -> set[str]:
-        return {c["batch"] for c in self.commits()}
+        return {c["batch"] for c in self.commits() if c.get("batch") is not None}
+
+    def _write(self, frame: DataFrame, kind: str, batch: str | None) -> None:
+        version = len(self.commits())
+        path = f"{self.root}/v{version:05d}-{kind}-{uuid.uuid4().hex[:8]}"
+        frame.write.parquet(path)
+        record = {"version": version, "batch": batch, "path": path, "kind": kind}
+        storage.write_text(self.spark, f"{self.log}/{version:05d}.json", json.dumps(record))
 
-    def latest(self) -> DataFrame | None:
+    def parts(self) -> tuple[DataFrame | None, list[tuple[int, DataFrame]]]:
+        """The last base and the (version, delta) frames committed after it."""
         commits = self.commits()
-        if not commits:
+        bases = [i for i, c in enumerate(commits) if c.get("kind", BASE) == BASE]
+        if not bases:
+            return None, []
+        start = bases[-1]
+        base = self.spark.read.parquet(commits[start]["path"])
+        deltas = [(c["version"], self.spark.read.parquet(c["path"])) for c in commits[start + 1 :]]
+        return base, deltas
+
+    def current(self, merge: Callable[[DataFrame, list[tuple[int, DataFrame]]], DataFrame]) -> DataFrame | None:
+        """The table as of the last commit, merging the base and its deltas with ``merge``."""
+        base, deltas = self.parts()
+        if base is None:
             return None
-        return self.spark.read.parquet(commits[-1]["path"])
+        return merge(base, deltas) if deltas else base
 
-    def commit(self, table: DataFrame, batch: str) -> DataFrame:
-        """Write ``table`` as the next version, recording ``batch`` as applied."""
-        version = len(self.commits())
-        path = f"{self.root}/v{version:05d}-{uuid.uuid4().hex[:8]}"
-        table.write.parquet(path)
-        record = {"version": version, "batch": batch, "path": path}
-        storage.write_text(self.spark, f"{self.log}/{version:05d}.json", json.dumps(record))
-        return self.spark.read.parquet(path)
+    def commit_base(self, table: DataFrame, batch: str | None) -> None:
+        self._write(table, BASE, batch)
+
+    def commit_delta(
+        self,
+        delta: DataFrame,
+        batch: str,
+        merge: Callable[[DataFrame, list[tuple[int, DataFrame]]], DataFrame],
+    ) -> None:
+        """Record one batch's delta; compact into a new base every few deltas."""
+        self._write(delta, DELTA, batch)
+        _, deltas = self.parts()
+        if len(deltas) >= self.compact_every:
+            self.commit_base(self.current(merge), None)

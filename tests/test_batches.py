@@ -44,3 +44,17 @@ def test_incremental_clustering_equals_whole_ledger(spark, data_root, scratch):
     assert bag(first.collect()) == bag(whole.collect()) == bag(again.collect())
     merged_users = first.groupBy("user_id").count().where(F.col("count") > 1).count()
     assert merged_users > 0
+
+
+def test_many_batches_cross_a_compaction(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    book = ledger(spark, folder)
+    balances_dir = os.path.join(scratch, "balances")
+    merged = bt.merge_address_balances(spark, folder, n_batches=12, table_dir=balances_dir)
+    assert bag(merged.collect()) == bag(fl.address_balances(book.tx_inputs, book.tx_outputs).collect())
+    kinds = [c["kind"] for c in VersionedTable(spark, balances_dir).commits()]
+    assert kinds.count("base") >= 2
+    users_dir = os.path.join(scratch, "users")
+    mapping = bt.incremental_cluster_addresses(spark, folder, n_batches=12, table_dir=users_dir)
+    whole = us.cluster_addresses(book.tx_inputs, book.tx_outputs, book.addresses)
+    assert bag(mapping.collect()) == bag(whole.collect())
