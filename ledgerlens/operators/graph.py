@@ -138,24 +138,35 @@ def component_edges(
     max_rounds: int = DEFAULT_MAX_ROUNDS,
     src: str = "src",
     dst: str = "dst",
+    oriented: bool = False,
 ) -> DataFrame:
     """Star-forest edges (hi = vertex, lo = its component's lowest vertex).
 
-    Vertices without edges do not appear.  ``state_dir`` holds the committed
-    rounds; given the folder of a stopped run, the iteration resumes there.
+    Vertices without edges do not appear.  ``oriented`` promises that the
+    edges are already distinct with src < dst, which saves one shuffle.
+    ``state_dir`` holds the committed rounds; given the folder of a stopped
+    run, the iteration resumes there.
     """
     spark = edges.sparkSession
     folder = state_dir or f"{shared_dir(spark)}/ledgerlens/components-{uuid.uuid4().hex}"
     store = _RoundStore(spark, folder)
     last = store.last_committed()
-    if last is None:
-        current = store.commit(0, orient(edges, src, dst), {"round": 0})
+    fresh = last is None
+    if fresh:
+        start = (
+            edges.select(F.col(dst).alias("hi"), F.col(src).alias("lo"))
+            if oriented
+            else orient(edges, src, dst)
+        )
+        current = store.commit(0, start, {"round": 0})
         k = 0
     else:
         k, info = last
         current = store.read_committed(k, info)
     while True:
-        if star_violations(current).limit(1).count() == 0:
+        # Raw input is rarely a star forest, and a round leaves one unchanged,
+        # so a fresh run goes straight to its first round.
+        if not (fresh and k == 0) and star_violations(current).limit(1).count() == 0:
             break
         if k >= max_rounds:
             raise RoundLimitExceeded(

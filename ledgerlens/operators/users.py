@@ -30,7 +30,9 @@ def cluster_addresses(
 ) -> DataFrame:
     """One row per listed address: addr_id and user_id (lowest address of its cluster)."""
     members = listed_members(tx_inputs, tx_outputs, addresses)
-    stars = component_edges(star_edges(members), state_dir=state_dir, max_rounds=max_rounds)
+    stars = component_edges(
+        star_edges(members), state_dir=state_dir, max_rounds=max_rounds, oriented=True
+    )
     ids = addresses.where(F.col("addr_id").isNotNull()).select(F.col("addr_id").alias("v")).distinct()
     return label_vertices(ids, stars).select(
         F.col("id").alias("addr_id"), F.col("component").alias("user_id")
