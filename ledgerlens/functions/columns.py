@@ -35,3 +35,9 @@ def digit_bucket(balance: Column | str) -> Column:
         .otherwise(F.length(col.cast("string")))
         .cast("int")
     )
+
+
+def utc_date(timestamp: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    col = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import sum_or_zero
+from ledgerlens.functions.columns import sum_or_zero, utc_date
 from ledgerlens.operators.transactions import transaction_values
 
 # Width of the id ranges used to order blocks without a single global window.
@@ -87,7 +87,7 @@ def daily_activity(
     blocks: DataFrame, tx_headers: DataFrame, tx_inputs: DataFrame, tx_outputs: DataFrame
 ) -> DataFrame:
     """Per UTC day of block time: blocks, transactions, coinbases, value, addresses."""
-    days = blocks.select("block_id", F.to_date("block_time").alias("day"))
+    days = blocks.select("block_id", utc_date("block_time").alias("day"))
     tx_day = tx_headers.join(days, "block_id", "inner").select(
         "tx_id", "day", (F.col("n_inputs") == 0).alias("is_coinbase")
     )
@@ -204,7 +204,7 @@ def address_balance_history(
         .agg(sum_or_zero("r").alias("r"), sum_or_zero("s").alias("s"))
     )
     months = tx_times(tx_headers, blocks).select(
-        "tx_id", F.trunc(F.to_date("block_time"), "month").alias("month")
+        "tx_id", F.trunc(utc_date("block_time"), "month").alias("month")
     )
     monthly = (
         flows.join(months, "tx_id", "inner")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.functions.columns import utc_date
 from ledgerlens.model import TX_INPUTS, TX_OUTPUTS
 from ledgerlens.operators.blocks import tx_times
 from ledgerlens.plans.common import ledger
@@ -112,7 +113,7 @@ def stream_daily_activity(
     distinct transaction count exact when one transaction's outputs arrive in
     several micro-batches.
     """
-    days = tx_times(tx_headers, blocks).select("tx_id", F.to_date("block_time").alias("day"))
+    days = tx_times(tx_headers, blocks).select("tx_id", utc_date("block_time").alias("day"))
     outs = read_stream(spark, outputs_path, TX_OUTPUTS, max_files_per_trigger)
     per_tx = (
         outs.join(days, "tx_id", "inner")

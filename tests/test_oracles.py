@@ -57,3 +57,18 @@ CASES = [
 def test_job_matches_oracle(spark, duck, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
     assert bag(job(spark, folder).collect()) == bag(duck(folder).execute(sql).fetchall())
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, duck, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        daily = bag(transaction_stats.daily_activity(spark, folder).collect())
+        history = address_stats.address_balance_history(spark, folder)
+        months = bag(history.select("addr_id", "month", "balance_end").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert daily == bag(duck(folder).execute(bl.DAILY_ACTIVITY_SQL).fetchall())
+    want = duck(folder).execute(f"SELECT addr_id, month, balance_end FROM ({bl.ADDRESS_BALANCE_HISTORY_SQL})")
+    assert months == bag(want.fetchall())
