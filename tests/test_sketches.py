@@ -73,3 +73,15 @@ def test_concentration_of_nothing(spark):
     frame = spark.createDataFrame([(1, 0), (-1, 50)], "addr_id bigint, balance bigint")
     row = di.balance_concentration(frame).first()
     assert (row.n_positive, row.total_positive, row.top1pct_share, row.gini) == (0, 0, None, None)
+
+
+def test_heavy_receivers_on_ledger_tables(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        outputs = ledger(spark, os.path.join(data_root, scale)).tx_outputs
+        counts = {r.addr_id: r["count"] for r in outputs.where(F.col("addr_id").isNotNull()).groupBy("addr_id").count().collect()}
+        n = sum(counts.values())
+        found = {r.addr_id: r.est_outputs for r in sk.approx_top_receivers(outputs).collect()}
+        assert {a for a, c in counts.items() if c >= 0.01 * n} <= set(found)
+        assert not {a for a, c in counts.items() if c < 0.005 * n} & set(found)
+        assert all(abs(est - counts[a]) <= 0.001 * n for a, est in found.items())
+        assert 1 in found
