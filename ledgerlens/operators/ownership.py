@@ -72,20 +72,56 @@ def _positions(members: DataFrame) -> DataFrame:
     return members.groupBy("tx_id", "side", "seq", "addr_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _linked_positions(positions: DataFrame) -> DataFrame:
-    """Each position with its transaction's first address and the previous position's."""
-    order = Window.partitionBy("tx_id").orderBy("side", "seq")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return positions.select(
+# Positions of one transaction are ordered within ranges of this many seq
+# values, so no window holds more than one range even for a huge transaction.
+POSITION_RANGE = 4096
+
+
+def _linked_positions(positions: DataFrame, width: int = POSITION_RANGE) -> DataFrame:
+    """Each position with its transaction's first address and the previous position's.
+
+    The previous position is found within a (tx_id, side, seq range) window;
+    the first position of a range takes it from the last position of the
+    nearest earlier range of the same transaction, read from one summary row
+    per range.  The first address is a grouped minimum joined back.
+    """
+    ranged = positions.withColumn("part", F.floor(F.col("seq") / F.lit(width)))
+    within = Window.partitionBy("tx_id", "side", "part").orderBy("seq")
+    local = ranged.select(
         "tx_id",
-        F.col("addr_id").alias("dst"),
+        "side",
+        "part",
+        "addr_id",
         "copies",
-        F.first("addr_id").over(running).alias("first_addr"),
-        F.lag("addr_id").over(order).alias("prev_addr"),
+        F.lag("addr_id").over(within).alias("local_prev"),
+        (F.row_number().over(within) == 1).alias("opens_range"),
+    )
+    last = ranged.groupBy("tx_id", "side", "part").agg(
+        F.max(F.struct("seq", "addr_id")).alias("last")
+    )
+    carried = last.select(
+        "tx_id",
+        "side",
+        "part",
+        F.lag(F.col("last.addr_id")).over(Window.partitionBy("tx_id").orderBy("side", "part")).alias("carry"),
+    )
+    first = positions.groupBy("tx_id").agg(
+        F.min(F.struct("side", "seq", "addr_id")).alias("first")
+    )
+    return (
+        local.join(carried, ["tx_id", "side", "part"], "inner")
+        .join(first, "tx_id", "inner")
+        .select(
+            "tx_id",
+            F.col("addr_id").alias("dst"),
+            "copies",
+            F.col("first.addr_id").alias("first_addr"),
+            F.when(F.col("opens_range"), F.col("carry")).otherwise(F.col("local_prev")).alias("prev_addr"),
+        )
     )
 
 
-def ownership_edges(members: DataFrame) -> DataFrame:
+def ownership_edges(members: DataFrame, width: int = POSITION_RANGE) -> DataFrame:
     """Per transaction, link each member to the first and the previous member.
 
     Members are ordered by side, then seq.  Position i >= 2 yields the set
@@ -94,9 +130,10 @@ def ownership_edges(members: DataFrame) -> DataFrame:
     position), the first copy yields both edges and each further copy, whose
     previous member is a itself, yields (a1, a) again; so (a1, a) appears c
     times and (prev, a) once unless it equals (a1, a).  Copies are counted
-    before the per-transaction window, which then sees each position once.
+    first, and positions are ordered within bounded seq ranges, so neither a
+    heavily copied row nor a huge transaction lands in one task.
     """
-    linked = _linked_positions(_positions(members)).where(F.col("prev_addr").isNotNull())
+    linked = _linked_positions(_positions(members), width).where(F.col("prev_addr").isNotNull())
     first_edge = F.struct(
         F.col("first_addr").alias("src"),
         F.when(F.col("first_addr") != F.col("dst"), F.col("copies")).otherwise(F.lit(0)).alias("n"),
@@ -121,12 +158,12 @@ def ownership_edges(members: DataFrame) -> DataFrame:
     ).drop("_copy")
 
 
-def edge_set(members: DataFrame) -> DataFrame:
+def edge_set(members: DataFrame, width: int = POSITION_RANGE) -> DataFrame:
     """The set of first/previous-member edges; copies of a member add nothing to a set."""
     positions = members.select("tx_id", "side", "seq", "addr_id").distinct().withColumn(
         "copies", F.lit(1).cast("bigint")
     )
-    linked = _linked_positions(positions).where(F.col("prev_addr").isNotNull())
+    linked = _linked_positions(positions, width).where(F.col("prev_addr").isNotNull())
     pairs = F.array(F.col("first_addr"), F.col("prev_addr"))
     return (
         linked.select("tx_id", "dst", F.explode(pairs).alias("src"))

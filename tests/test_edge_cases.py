@@ -103,3 +103,6 @@ def test_ownership_edges_with_repeated_members_match_the_definition(spark):
     frame = spark.createDataFrame(members, "tx_id bigint, side int, seq int, addr_id bigint")
     assert bag(ow.ownership_edges(frame).collect()) == bag(brute_force_edges(members))
     assert bag(ow.edge_set(frame).collect()) == bag(set(brute_force_edges(members)))
+    # Ranges of two positions: previous members cross range and side boundaries.
+    assert bag(ow.ownership_edges(frame, width=2).collect()) == bag(brute_force_edges(members))
+    assert bag(ow.edge_set(frame, width=2).collect()) == bag(set(brute_force_edges(members)))
