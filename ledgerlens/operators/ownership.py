@@ -80,44 +80,40 @@ POSITION_RANGE = 4096
 def _linked_positions(positions: DataFrame, width: int = POSITION_RANGE) -> DataFrame:
     """Each position with its transaction's first address and the previous position's.
 
-    The previous position is found within a (tx_id, side, seq range) window;
-    the first position of a range takes it from the last position of the
-    nearest earlier range of the same transaction, read from one summary row
-    per range.  The first address is a grouped minimum joined back.
+    The previous position is found within a (tx_id, side, seq range) window.
+    One summary row per range holds its first and last position; a window over
+    a transaction's summary rows gives every range the last address of the
+    range before it and the transaction's first address.  Joining that back on
+    the range keys reuses the window's partitioning, so the positions are
+    shuffled once.
     """
+    keys = ["tx_id", "side", "part"]
     ranged = positions.withColumn("part", F.floor(F.col("seq") / F.lit(width)))
-    within = Window.partitionBy("tx_id", "side", "part").orderBy("seq")
+    within = Window.partitionBy(*keys).orderBy("seq")
     local = ranged.select(
-        "tx_id",
-        "side",
-        "part",
+        *keys,
         "addr_id",
         "copies",
         F.lag("addr_id").over(within).alias("local_prev"),
         (F.row_number().over(within) == 1).alias("opens_range"),
     )
-    last = ranged.groupBy("tx_id", "side", "part").agg(
-        F.max(F.struct("seq", "addr_id")).alias("last")
-    )
-    carried = last.select(
-        "tx_id",
-        "side",
-        "part",
-        F.lag(F.col("last.addr_id")).over(Window.partitionBy("tx_id").orderBy("side", "part")).alias("carry"),
+    summary = ranged.groupBy(*keys).agg(
+        F.min(F.struct("seq", "addr_id")).alias("head"), F.max(F.struct("seq", "addr_id")).alias("last")
     )
-    first = positions.groupBy("tx_id").agg(
-        F.min(F.struct("side", "seq", "addr_id")).alias("first")
+    per_tx = Window.partitionBy("tx_id").orderBy("side", "part")
+    carried = summary.select(
+        *keys,
+        F.lag(F.col("last.addr_id")).over(per_tx).alias("carry"),
+        F.first(F.col("head.addr_id")).over(
+            per_tx.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ).alias("first_addr"),
     )
-    return (
-        local.join(carried, ["tx_id", "side", "part"], "inner")
-        .join(first, "tx_id", "inner")
-        .select(
-            "tx_id",
-            F.col("addr_id").alias("dst"),
-            "copies",
-            F.col("first.addr_id").alias("first_addr"),
-            F.when(F.col("opens_range"), F.col("carry")).otherwise(F.col("local_prev")).alias("prev_addr"),
-        )
+    return local.join(carried, keys, "inner").select(
+        "tx_id",
+        F.col("addr_id").alias("dst"),
+        "copies",
+        "first_addr",
+        F.when(F.col("opens_range"), F.col("carry")).otherwise(F.col("local_prev")).alias("prev_addr"),
     )
 
 
