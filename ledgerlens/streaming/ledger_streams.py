@@ -8,7 +8,7 @@ is written to its own folder ``batch_id=n`` with overwrite, so a replayed batch
 replaces its earlier attempt.  The current result is the latest row per key
 over the sink, which readers compute with one grouped aggregate.
 
-No watermark is set: the contracts keep late rows, so state is never evicted.
+No watermark is set: late rows must still count, so state is never evicted.
 """
 
 from __future__ import annotations
