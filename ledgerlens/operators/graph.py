@@ -116,9 +116,6 @@ class _RoundStore:
         k = rounds[-1]
         return k, json.loads(storage.read_text(self.spark, self._marker(k)))
 
-    def read(self, k: int) -> DataFrame:
-        return self.spark.read.parquet(self._data(k))
-
     def commit(self, k: int, edges: DataFrame, info: dict) -> DataFrame:
         path = self._data(k)
         if storage.exists(self.spark, path):

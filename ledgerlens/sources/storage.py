@@ -56,17 +56,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def data_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the data files under a written table folder (no markers)."""
-    return [n for n in list_names(spark, folder) if not n.startswith(("_", "."))]
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
-
-
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Stable digest of the size and modification time of the given inputs."""
     import hashlib
