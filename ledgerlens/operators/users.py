@@ -12,7 +12,7 @@ once; pair counts are pre-aggregated per (tx_id, addr_id) for the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import sum_or_zero
@@ -150,8 +150,8 @@ def cluster_size_histogram(address_users: DataFrame) -> DataFrame:
     return cluster_sizes(address_users).groupBy("n_addresses").agg(F.count(F.lit(1)).alias("n_users"))
 
 
-def user_flows(tx_inputs: DataFrame, tx_outputs: DataFrame, address_users: DataFrame) -> DataFrame:
-    """Value paid from the sending user of each transaction to each receiving user.
+def payments(tx_inputs: DataFrame, tx_outputs: DataFrame, address_users: DataFrame) -> DataFrame:
+    """Per (transaction, receiving user): the sending user and the value received.
 
     A transaction's sender is the user of its mapped inputs (unique under joint
     control); transactions without mapped inputs have no sender.
@@ -165,13 +165,40 @@ def user_flows(tx_inputs: DataFrame, tx_outputs: DataFrame, address_users: DataF
         .agg(F.min("user_id").alias("sender_user_id"))
     )
     paid = user_tx_outputs(tx_outputs, address_users).withColumnRenamed("user_id", "receiver_user_id")
+    return paid.join(senders, "tx_id", "inner")
+
+
+def user_flows(tx_inputs: DataFrame, tx_outputs: DataFrame, address_users: DataFrame) -> DataFrame:
+    """Value paid from the sending user of each transaction to each receiving user."""
     return (
-        paid.join(senders, "tx_id", "inner")
+        payments(tx_inputs, tx_outputs, address_users)
         .groupBy("sender_user_id", "receiver_user_id")
         .agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("received").alias("value"))
     )
 
 
+def top_senders(
+    tx_inputs: DataFrame, tx_outputs: DataFrame, address_users: DataFrame, k: int = 100
+) -> DataFrame:
+    """The ``k`` users paying the most value to other users, change excluded, ranked.
+
+    Ranked by value descending, then user_id; n_transactions counts the
+    distinct transactions in which the user paid someone else.
+    """
+    to_others = payments(tx_inputs, tx_outputs, address_users).where(
+        F.col("receiver_user_id") != F.col("sender_user_id")
+    )
+    per_tx = to_others.groupBy("sender_user_id", "tx_id").agg(F.sum("received").alias("v"))
+    totals = per_tx.groupBy(F.col("sender_user_id").alias("user_id")).agg(
+        F.sum("v").alias("value"), F.count(F.lit(1)).alias("n_transactions")
+    )
+    top = totals.orderBy(F.desc("value"), F.asc("user_id")).limit(k)
+    order = Window.orderBy(F.desc("value"), F.asc("user_id"))
+    return top.select(
+        F.row_number().over(order).cast("int").alias("rank"), "user_id", "value", "n_transactions"
+    )
+
+
 # DuckDB oracle of the clustering: all-pairs links followed by reachability.
 ADDRESS_USERS_SQL_CTE = """
 owners AS (
@@ -284,6 +311,18 @@ USER_FIRST_LAST_SEEN_SQL = with_users_sql(
     JOIN tx_headers h ON h.tx_id = f.tx_id JOIN blocks b ON b.block_id = h.block_id
     GROUP BY u.user_id"""
 )
+TOP_SENDERS_BY_VALUE_SQL = with_users_sql(
+    f"""SELECT CAST(row_number() OVER (ORDER BY value DESC, user_id) AS INTEGER) AS rank, user_id, value,
+           n_transactions
+    FROM (SELECT s.sender_user_id AS user_id, CAST(sum(t.received) AS BIGINT) AS value,
+                 count(DISTINCT t.tx_id) AS n_transactions
+          FROM ({_USER_TX_OUTPUTS}) t
+          JOIN (SELECT i.tx_id, min(u.user_id) AS sender_user_id FROM tx_inputs i
+                JOIN address_users u USING (addr_id) GROUP BY i.tx_id) s ON s.tx_id = t.tx_id
+          WHERE t.user_id <> s.sender_user_id
+          GROUP BY 1)
+    ORDER BY value DESC, user_id LIMIT 100"""
+)
 USER_REPORT_SQL = with_users_sql(
     f"""SELECT c.n AS n_users, r.user_id AS richest_user_id, r.balance AS richest_balance,
        b.total AS total_balance, b.total / nullif(c.n, 0) AS avg_balance,

@@ -94,6 +94,11 @@ def user_flows(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return us.user_flows(book.tx_inputs, book.tx_outputs, users)
 
 
+def top_senders_by_value(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    book, users = _book_and_users(spark, ledger_dir)
+    return us.top_senders(book.tx_inputs, book.tx_outputs, users, TOP_K)
+
+
 def user_first_last_seen(spark: SparkSession, ledger_dir: str) -> DataFrame:
     book, users = _book_and_users(spark, ledger_dir)
     return bl.first_last_seen_by(book.tx_inputs, book.tx_outputs, book.tx_headers, book.blocks, users)

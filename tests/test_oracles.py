@@ -40,6 +40,9 @@ CASES = [
     (user_stats.user_activity, us.USER_ACTIVITY_SQL),
     (user_stats.user_flows, us.USER_FLOWS_SQL),
     (user_stats.user_report, us.USER_REPORT_SQL),
+    (user_stats.top_senders_by_value, us.TOP_SENDERS_BY_VALUE_SQL),
+    (user_stats.user_first_last_seen, us.USER_FIRST_LAST_SEEN_SQL),
+    (transaction_stats.coinbase_payouts, tr.COINBASE_PAYOUTS_SQL),
     (quality_jobs.clean_tx_inputs, qa.CLEAN_TX_INPUTS_SQL),
     (quality_jobs.dangling_inputs, qa.DANGLING_INPUTS_SQL),
     (quality_jobs.double_spent_outputs, qa.DOUBLE_SPENT_OUTPUTS_SQL),
