@@ -197,3 +197,9 @@ CROSS JOIN ({tr.TOTAL_OUTPUT_VALUE_SQL}) v LEFT JOIN ({fl.RICHEST_ADDRESS_SQL})
 """
 BALANCE_HISTOGRAM_SQL = di.BALANCE_HISTOGRAM_SQL_TEMPLATE.format(balances=fl.ADDRESS_BALANCES_SQL)
 BALANCE_CONCENTRATION_SQL = di.BALANCE_CONCENTRATION_SQL_TEMPLATE.format(balances=fl.ADDRESS_BALANCES_SQL)
+
+# The report stored as metric lines read back as numbers: one row per column.
+WRITE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{field.name}' AS metric, CAST({field.name} AS DOUBLE) AS value FROM ({ADDRESS_REPORT_SQL})"
+    for field in ADDRESS_REPORT_SCHEMA.fields
+)

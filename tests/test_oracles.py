@@ -24,6 +24,7 @@ CASES = [
     (address_stats.address_balance_history, bl.ADDRESS_BALANCE_HISTORY_SQL),
     (address_stats.balance_histogram, address_stats.BALANCE_HISTOGRAM_SQL),
     (address_stats.address_report, address_stats.ADDRESS_REPORT_SQL),
+    (address_stats.write_report_lines, address_stats.WRITE_REPORT_SQL),
     (transaction_stats.total_output_value, tr.TOTAL_OUTPUT_VALUE_SQL),
     (transaction_stats.ledger_ratios, tr.LEDGER_RATIOS_SQL),
     (transaction_stats.last_record_id, tr.LAST_RECORD_ID_SQL),
