@@ -4,19 +4,14 @@
 sort window would run in one task, so ranks are computed in two levels: equal
 balances are first collapsed to (value, count) — a single value held by many
 addresses costs one row — then the distinct values are range-partitioned,
-each range computes its local running counts, and a summary row per range
-(one per partition) supplies the offset of every range.
+a window per range partition computes its local running counts, and a
+summary row per range (one per partition) supplies the offset of every range.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerlens.functions.columns import digit_bucket, ratio, sum_or_zero
 from ledgerlens.model import UNKNOWN_ADDRESS
@@ -29,37 +24,6 @@ def balance_histogram(balances: DataFrame) -> DataFrame:
     )
 
 
-# The Arrow batch functions below run in Python workers; shipping them by value
-# means workers need pandas but not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_RANKED = StructType(
-    [
-        StructField("part", LongType(), False),
-        StructField("value", LongType(), False),
-        StructField("c", LongType(), False),
-        StructField("before", LongType(), False),
-    ]
-)
-
-
-def _local_ranks(batches):
-    """Within one sorted range partition: rows of equal value before each value."""
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    seen = 0
-    for batch in batches:
-        if batch.empty:
-            continue
-        counts = batch["c"].astype("int64")
-        before = counts.cumsum() - counts + seen
-        seen += int(counts.sum())
-        yield pd.DataFrame(
-            {"part": part, "value": batch["value"].astype("int64"), "c": counts, "before": before}
-        )
-
-
 def balance_concentration(balances: DataFrame, partitions: int | None = None) -> DataFrame:
     """Share of the top 1% and the Gini coefficient of positive balances (-1 excluded).
 
@@ -71,8 +35,11 @@ def balance_concentration(balances: DataFrame, partitions: int | None = None) ->
     positive = balances.where((F.col("balance") > 0) & (F.col("addr_id") != F.lit(UNKNOWN_ADDRESS)))
     values = positive.groupBy(F.col("balance").alias("value")).agg(F.count(F.lit(1)).alias("c"))
     n_parts = partitions or int(balances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = values.repartitionByRange(n_parts, "value").sortWithinPartitions("value")
-    local = ranged.mapInPandas(_local_ranks, _RANKED)
+    ranged = values.repartitionByRange(n_parts, "value").withColumn("part", F.spark_partition_id())
+    earlier = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select(
+        "part", "value", "c", F.coalesce(F.sum("c").over(earlier), F.lit(0)).cast("bigint").alias("before")
+    )
     summary = local.groupBy("part").agg(F.min("value").alias("lo"), F.sum("c").alias("size"))
     offsets = summary.select(
         "part",
