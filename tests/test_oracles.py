@@ -23,6 +23,7 @@ CASES = [
     (address_stats.address_first_last_seen, bl.ADDRESS_FIRST_LAST_SEEN_SQL),
     (address_stats.address_balance_history, bl.ADDRESS_BALANCE_HISTORY_SQL),
     (address_stats.balance_histogram, address_stats.BALANCE_HISTOGRAM_SQL),
+    (address_stats.balance_concentration, address_stats.BALANCE_CONCENTRATION_SQL),
     (address_stats.address_report, address_stats.ADDRESS_REPORT_SQL),
     (address_stats.write_report_lines, address_stats.WRITE_REPORT_SQL),
     (transaction_stats.total_output_value, tr.TOTAL_OUTPUT_VALUE_SQL),
