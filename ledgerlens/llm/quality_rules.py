@@ -184,7 +184,7 @@ def concentrate(docs: DataFrame, estimates: DataFrame) -> DataFrame:
     reach = docs.join(estimates, "pool").groupBy("pool").agg(
         F.percentile_approx(near, SUPPORT, 1000).alias("reach")
     )
-    bounded = estimates.join(stored(reach, "outlier_reach"), "pool")
+    bounded = stored(estimates.join(reach, "pool"), "outlier_reach")
     x = features()
     return _estimates(
         docs.join(bounded, "pool").where(near <= F.col("reach")),

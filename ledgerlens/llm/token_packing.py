@@ -33,8 +33,7 @@ SEQUENCE_TOKENS = 4096
 ID_BYTES = 4
 
 MAX_CACHED_WORDS = 500_000
-# Marks the ends of words that are encoded together; words that hold it are encoded alone.
-SEPARATOR = b"\x01"
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 WORDS_AT_ONCE = 1_000
 
 # Pieces of one length are ranked in so many parts, so that a very common length
@@ -46,36 +45,57 @@ PLACE = StructType([StructField("sequence_id", LongType()), StructField("offset"
 
 @dataclass
 class WordEncoder:
-    """Encodes texts word by word, for tokenizers that drop white space, and remembers words."""
+    """Encodes texts word by word, and remembers words.
+
+    It is for tokenizers that drop white space, ignore case and part letters from
+    punctuation marks, so that a word of letters is encoded by itself wherever it
+    stands.
+    """
 
     tokenizer: Tokenizer
     words: dict[bytes, bytes] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.tokenizer.encode_special_tokens = True
-        self.separator = self.ids(SEPARATOR)
-
-    def ids(self, word: bytes) -> bytes:
-        found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.words[b""] = b""
+
+    def ids(self, text: bytes) -> bytes:
+        found = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
         return np.array(found, "<u4").tobytes()
 
-    def learn(self, words: list[bytes]) -> None:
-        together = [w for w in words if SEPARATOR not in w]
-        if len(self.separator) != ID_BYTES:
-            together = []
-        for i in range(0, len(together), WORDS_AT_ONCE):
-            some = together[i : i + WORDS_AT_ONCE]
-            text = (b" " + SEPARATOR + b" ").join(some).decode()
-            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            ids = np.array(found, "<u4")
-            ends = np.flatnonzero(ids == np.frombuffer(self.separator, "<u4")[0])
-            starts = np.append(0, ends + 1)
-            packed = ids.tobytes()
-            for word, start, end in zip(some, starts, np.append(ends, len(ids)), strict=True):
-                self.words[word] = packed[start * ID_BYTES : end * ID_BYTES]
+    def learn_letters(self, words: list[bytes]) -> None:
+        """Encode words of letters together; their last tokens show where each ends."""
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            some = words[i : i + WORDS_AT_ONCE]
+            packed = self.ids(b" ".join(some))
+            ends = np.flatnonzero(self.ends_word[np.frombuffer(packed, "<u4")]) + 1
+            if len(ends) == len(some):
+                at = 0
+                for word, end in zip(some, (ends * ID_BYTES).tolist(), strict=True):
+                    self.words[word] = packed[at:end]
+                    at = end
+            else:
+                # Lower case can add a mark to a letter, which then ends the word early.
+                self.words.update((word, self.ids(word)) for word in some)
+
+    def learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            core = word.rstrip(MARKS)
+            if core.isalpha() or core.decode().isalpha():
+                parts[word] = core.lower(), word[len(core) :]
+        self.learn_letters(sorted({core for core, _ in parts.values()}.difference(self.words)))
         for word in words:
-            if word not in self.words:
-                self.words[word] = self.ids(word)
+            core, marks = parts.get(word, (b"", word))
+            if marks and marks not in self.words:
+                self.words[marks] = self.ids(marks)
+            if core:
+                self.words[word] = self.words[core] + self.words[marks]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The packed ids of each text."""
@@ -85,8 +105,9 @@ class WordEncoder:
             if missing:
                 if len(self.words) + len(missing) > MAX_CACHED_WORDS:
                     self.words.clear()
+                    self.words[b""] = b""
                     missing = set(words)
-                self.learn(sorted(missing))
+                self.learn(missing)
             yield b"".join(map(self.words.__getitem__, words))
 
 
