@@ -80,14 +80,14 @@ class WordEncoder:
                     self.words[word] = packed[at:end]
                     at = end
             else:
-                # Lower case can add a mark to a letter, which then ends the word early.
                 self.words.update((word, self.ids(word)) for word in some)
 
     def learn(self, words: set[bytes]) -> None:
         parts = {}
         for word in words:
             core = word.rstrip(MARKS)
-            if core.isalpha() or core.decode().isalpha():
+            # In lower case, a letter can become a letter and a mark.
+            if core.isalpha() or core.decode().isalpha() and core.decode().lower().isalpha():
                 parts[word] = core.lower(), word[len(core) :]
         self.learn_letters(sorted({core for core, _ in parts.values()}.difference(self.words)))
         for word in words:
