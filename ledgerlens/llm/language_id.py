@@ -29,7 +29,8 @@ UNDETERMINED = "und"
 NGRAM = 3
 BITS = 15
 SMOOTHING = 0.5
-# Below this probability no language stands out from the others.
+# Below this probability no language stands out from the others; texts without
+# letters have 0.
 LEAST_SCORE = 0.5
 
 PREDICTION = StructType([StructField("lang", StringType()), StructField("score", DoubleType())])
@@ -113,5 +114,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of ``docs`` whose text is in one of the learned languages."""
     found = predict(spark, fit_on_documents(spark, folder))
-    identified = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_SCORE)
-    return docs.select(*docs.columns, found.alias("found")).where(identified).select(*docs.columns)
+    return docs.where(found["score"] >= LEAST_SCORE)

@@ -23,7 +23,7 @@ can split those of a very common text.
 
 A text with fewer words than a shingle is one shingle; null texts and texts
 without words are linked with nothing.  Repeated rows of one id count as one
-document, with the text that sorts first.
+document, with the text that sorts first; rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -230,9 +230,18 @@ def remaining_pairs(
     ).distinct()
 
 
+def one_text_each(docs: DataFrame) -> DataFrame:
+    """doc_id and text; of the texts that share an id, the one that sorts first."""
+    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    rows = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if rows[0] == rows[1]:
+        return docs
+    return stored(docs.groupBy("doc_id").agg(F.min("text").alias("text")), "single_texts")
+
+
 def group_documents(docs: DataFrame, alike: Resemblance = Resemblance()) -> DataFrame:
     """doc_id, n_shingles, component_id (the group's smallest id) and kept (whether it is the own one)."""
-    docs = docs.select("doc_id", "text")
+    docs = one_text_each(docs)
     signed = stored(signatures(docs, alike), "signatures")
     classes = stored(
         signed.where(F.col("n_shingles") > 0)
@@ -263,9 +272,9 @@ def group_documents(docs: DataFrame, alike: Resemblance = Resemblance()) -> Data
         stored(labelled, "class_groups"), "set_id", "left"
     )
     component = F.coalesce("component_id", "doc_id")
-    return grouped.groupBy("doc_id").agg(
-        F.min("n_shingles").alias("n_shingles"), F.min(component).alias("component_id")
-    ).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

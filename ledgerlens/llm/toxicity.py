@@ -144,6 +144,4 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of ``docs`` that score below the threshold."""
-    toxicity = score(spark, fit_on_documents(spark, folder))
-    scored = docs.select(*docs.columns, toxicity.alias("toxic_score"))
-    return scored.where(F.col("toxic_score") < THRESHOLD).select(*docs.columns)
+    return docs.where(score(spark, fit_on_documents(spark, folder)) < THRESHOLD)
