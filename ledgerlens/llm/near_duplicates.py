@@ -13,13 +13,17 @@ Candidates are confirmed without comparing all members of a table entry:
 
 1. Documents with equal sets are one class; one of them stands for all.
 2. Every class in an entry is compared with the entry's first class.
-3. The Jaccard distance obeys the triangle inequality, so the distances to the
-   first class rule out most of the other pairs.  What is neither ruled out nor
-   already connected is compared as well.
+3. What is then still not connected to the first class is compared with the rest
+   of the entry.
 
-No link that the tables show is lost, and a group of thousands of near copies
-costs a few comparisons per copy.  Entries are joined, never collected, so Spark
-can split those of a very common text.
+Texts are only fetched and compared if an odd sketch (Mitzenmacher, Pagh and Pham,
+2014) allows a link.  Its bits hold the parity of the shingles hashed to each, so two
+sketches differ in no more bits than the sets differ in shingles: a pair that it
+rules out is certainly not linked.  That keeps thousands of texts made from one
+template, alike but not alike enough, from being compared with each other.
+
+No link that the tables show is lost.  Entries are joined, never collected, so
+Spark can split those of a very common text.
 
 A text with fewer words than a shingle is one shingle; null texts and texts
 without words are linked with nothing.  Repeated rows of one id count as one
@@ -47,6 +51,7 @@ MISS = 5e-5
 # Minhashes that make one small hash of either collection.
 ROWS = (2, 3)
 MAX_CACHED_WORDS = 500_000
+SKETCH_BITS = 1_024
 
 SIGNATURE = StructType(
     [
@@ -54,6 +59,7 @@ SIGNATURE = StructType(
         StructField("set_id", BinaryType()),
         StructField("left", ArrayType(LongType())),
         StructField("right", ArrayType(LongType())),
+        StructField("sketch", ArrayType(LongType())),
     ]
 )
 OVERLAP = StructType([StructField("shared", LongType()), StructField("total", LongType())])
@@ -78,6 +84,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def odd_sketch(hashes: np.ndarray) -> np.ndarray:
+    """The parity of the number of hashes that fall on each of ``SKETCH_BITS`` bits."""
+    counts = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def shingles(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
     if len(words) <= width:
         return {tuple(words)} if words else set()
@@ -124,7 +136,7 @@ class Signer:
     def sign(self, text: str | None) -> tuple:
         words = words_of(text)
         if not words:
-            return 0, None, [], []
+            return 0, None, [], [], []
         hashes = self.shingle_hashes(words)
         lowest = self.minhashes(hashes)
         small, at = [], 0
@@ -135,11 +147,12 @@ class Signer:
                 together ^= together >> np.uint64(31)
             small.append(together.view(np.int64))
             at += n * rows
-        return len(hashes), blake2b(hashes.tobytes(), digest_size=16).digest(), *small
+        set_id = blake2b(hashes.tobytes(), digest_size=16).digest()
+        return len(hashes), set_id, *small, odd_sketch(hashes)
 
 
 def signatures(docs: DataFrame, alike: Resemblance) -> DataFrame:
-    """doc_id, the size and a digest of each document's set, and both hash collections."""
+    """doc_id, the size and a digest of each document's set, both hash collections and the sketch."""
     # Workers keep a broadcast value between tasks, and with it the words they know.
     shared = docs.sparkSession.sparkContext.broadcast({})
     width, sizes = alike.words, alike.collection_sizes()
@@ -173,16 +186,28 @@ def overlap(width: int) -> Callable[..., Column]:
     return count
 
 
-def compare(pairs: DataFrame, docs: DataFrame, alike: Resemblance) -> DataFrame:
-    """Add ``distance`` (Jaccard) and ``linked`` to pairs of document ids ``a`` and ``b``."""
-    left = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text"))
-    right = docs.select(F.col("doc_id").alias("b"), F.col("text").alias("b_text"))
-    counted = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", overlap(alike.words)("a_text", "b_text").alias("o")
+def may_be_linked(a: str, b: str, alike: Resemblance) -> Column:
+    """False if the sketches of the structs ``a`` and ``b`` prove that their sets differ too much."""
+    differ = [
+        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]))
+        for i in range(SKETCH_BITS // 64)
+    ]
+    shingles_of_both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return sum(differ[1:], differ[0]) * (100 + alike.percent) <= shingles_of_both * (
+        100 - alike.percent
+    )
+
+
+def confirmed_links(pairs: DataFrame, docs: DataFrame, alike: Resemblance) -> DataFrame:
+    """The pairs of document ids ``src`` and ``dst`` whose whole texts are alike enough."""
+    left = docs.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text"))
+    right = docs.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text"))
+    counted = pairs.join(left, "dst").join(right, "src").select(
+        "src", "dst", overlap(alike.words)("dst_text", "src_text").alias("o")
+    )
+    return counted.where(F.col("o.shared") * 100 >= F.col("o.total") * alike.percent).select(
+        "src", "dst"
     )
-    linked = F.col("o.shared") * 100 >= F.col("o.total") * alike.percent
-    distance = 1 - F.col("o.shared") / F.col("o.total")
-    return counted.select("a", "b", distance.alias("distance"), linked.alias("linked"))
 
 
 def table_entries(classes: DataFrame) -> DataFrame:
@@ -196,37 +221,45 @@ def table_entries(classes: DataFrame) -> DataFrame:
     return keyed.join(stored(shared, "shared_entries"), "key")
 
 
-def remaining_pairs(
-    entries: DataFrame, compared: DataFrame, groups: DataFrame, alike: Resemblance
-) -> DataFrame:
-    """Pairs of one entry that are neither connected nor ruled out by the triangle inequality."""
+def first_pairs(entries: DataFrame, sketches: DataFrame, alike: Resemblance) -> DataFrame:
+    """Every class with the first classes of its entries, where a link is possible."""
+    pairs = entries.where(F.col("id") != F.col("first")).select("id", "first").distinct()
+    first = sketches.select(F.col("id").alias("first"), F.col("s").alias("first_s"))
+    possible = pairs.join(sketches, "id").join(first, "first")
+    return possible.where(may_be_linked("s", "first_s", alike)).select(
+        F.col("first").alias("src"), F.col("id").alias("dst")
+    )
 
-    def group_of(member: str) -> DataFrame:
-        return groups.select(F.col("hi").alias(member), F.col("lo").alias(f"{member}_group"))
 
-    apart = (
-        compared.where(~F.col("linked"))
-        .join(group_of("a"), "a", "left")
-        .join(group_of("b"), "b", "left")
-        .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
-        .select("a", "b", "distance", F.coalesce("a_group", "a").alias("a_group"))
+def remaining_pairs(
+    entries: DataFrame, sketches: DataFrame, groups: DataFrame, alike: Resemblance
+) -> DataFrame:
+    """Pairs of one entry, without its first class, that are not connected but may be linked."""
+    group = groups.select(F.col("hi").alias("id"), F.col("lo").alias("group"))
+    first_group = group.select(F.col("id").alias("first"), F.col("group").alias("first_group"))
+    members = (
+        entries.where(F.col("id") != F.col("first"))
+        .join(group, "id", "left")
+        .join(first_group, "first", "left")
+        .select(
+            "key",
+            "id",
+            F.coalesce("group", "id").alias("group"),
+            F.coalesce("first_group", "first").alias("first_group"),
+        )
     )
-    members = entries.select("key", F.col("id").alias("a"), F.col("first").alias("b"))
-    open_members = members.join(apart, ["a", "b"])
-    others = (
-        members.join(open_members.select("key").distinct(), "key", "left_semi")
-        .join(compared.select("a", "b", F.col("distance").alias("c_distance")), ["a", "b"])
-        .select("key", F.col("a").alias("c"), "c_distance")
-        .join(group_of("c"), "c", "left")
+    members = stored(members, "entry_members")
+    # Of two unconnected members, at least one is not connected to the first class.
+    apart = members.where(F.col("group") != F.col("first_group"))
+    others = members.join(apart.select("key").distinct(), "key", "left_semi").join(sketches, "id")
+    others = others.select(
+        "key", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("s").alias("other_s")
     )
-    reach = 1 - alike.percent / 100 + 1e-9
-    met = open_members.join(others, "key").where(
-        (F.col("a") != F.col("c"))
-        & (F.col("a_group") != F.coalesce("c_group", "c"))
-        & (F.abs(F.col("distance") - F.col("c_distance")) <= reach)
+    met = apart.join(sketches, "id").join(others, "key").where(
+        (F.col("group") != F.col("other_group")) & may_be_linked("s", "other_s", alike)
     )
     return met.select(
-        F.greatest("a", "c").alias("a"), F.least("a", "c").alias("b")
+        F.least("id", "other").alias("src"), F.greatest("id", "other").alias("dst")
     ).distinct()
 
 
@@ -246,25 +279,24 @@ def group_documents(docs: DataFrame, alike: Resemblance = Resemblance()) -> Data
     classes = stored(
         signed.where(F.col("n_shingles") > 0)
         .groupBy("set_id")
-        .agg(F.min(F.struct("doc_id", "left", "right")).alias("c"))
-        .select("set_id", F.col("c.doc_id").alias("id"), "c.left", "c.right"),
+        .agg(F.min(F.struct("doc_id", "left", "right", "n_shingles", "sketch")).alias("c"))
+        .select(
+            "set_id",
+            F.col("c.doc_id").alias("id"),
+            "c.left",
+            "c.right",
+            F.struct("c.n_shingles", "c.sketch").alias("s"),
+        ),
         "shingle_classes",
     )
     entries = stored(table_entries(classes), "table_entries")
-    first_pairs = (
-        entries.where(F.col("id") != F.col("first"))
-        .select(F.col("id").alias("a"), F.col("first").alias("b"))
-        .distinct()
-    )
-    compared = stored(compare(first_pairs, docs, alike), "compared_pairs")
-    links = compared.where("linked").select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    groups = component_edges(links)
-    rest = stored(remaining_pairs(entries, compared, groups, alike), "remaining_pairs")
+    sketches = classes.select("id", "s")
+    pairs = stored(first_pairs(entries, sketches, alike), "first_pairs")
+    groups = component_edges(confirmed_links(pairs, docs, alike))
+    rest = stored(remaining_pairs(entries, sketches, groups, alike), "remaining_pairs")
     if not rest.isEmpty():
-        more = compare(rest, docs, alike).where("linked")
-        more = more.select(F.col("b").alias("src"), F.col("a").alias("dst"))
         known = groups.select(F.col("lo").alias("src"), F.col("hi").alias("dst"))
-        groups = component_edges(known.unionByName(more))
+        groups = component_edges(known.unionByName(confirmed_links(rest, docs, alike)))
     labelled = classes.join(groups.withColumnRenamed("hi", "id"), "id", "left").select(
         "set_id", F.coalesce("lo", "id").alias("component_id")
     )
