@@ -12,6 +12,7 @@ ids are packed as separate documents.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,6 +34,8 @@ SEQUENCE_TOKENS = 4096
 ID_BYTES = 4
 
 MAX_CACHED_WORDS = 500_000
+# New words are learnt from so much text together.
+CHARS_AT_ONCE = 500_000
 MARKS = b"!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 WORDS_AT_ONCE = 1_000
 
@@ -99,15 +102,23 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The packed ids of each text."""
+        waiting, size = [], 0
         for text in texts:
-            words = text.encode().split()
-            missing = set(words).difference(self.words)
-            if missing:
-                if len(self.words) + len(missing) > MAX_CACHED_WORDS:
-                    self.words.clear()
-                    self.words[b""] = b""
-                    missing = set(words)
-                self.learn(missing)
+            waiting.append(text.encode().split())
+            size += len(text)
+            if size >= CHARS_AT_ONCE:
+                yield from self._encode_words(waiting)
+                waiting, size = [], 0
+        yield from self._encode_words(waiting)
+
+    def _encode_words(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        missing = set().union(*texts).difference(self.words)
+        if len(self.words) + len(missing) > MAX_CACHED_WORDS:
+            self.words.clear()
+            self.words[b""] = b""
+            missing = set().union(*texts)
+        self.learn(missing)
+        for words in texts:
             yield b"".join(map(self.words.__getitem__, words))
 
 
@@ -126,6 +137,8 @@ def token_ids(spark: SparkSession, path: str, text: str = "text") -> Column:
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         kept = shared.value
         if "encoder" not in kept:
+            # There is a worker for every core; more threads in each only cost memory.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             kept["encoder"] = WordEncoder(Tokenizer.from_str(kept["definition"]))
         for batch in texts:
             ids = kept["encoder"].encode([t or "" for t in batch])
