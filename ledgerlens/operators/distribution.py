@@ -3,19 +3,22 @@
 ``balance_concentration`` needs the rank of every positive balance.  A global
 sort window would run in one task, so ranks are computed in two levels: equal
 balances are first collapsed to (value, count) — a single value held by many
-addresses costs one row — then the distinct values are range-partitioned,
-a window per range partition computes its local running counts, and a
-summary row per range (one per partition) supplies the offset of every range.
+addresses costs one row — then a window per range of values computes its local
+running counts, and a summary row per range supplies the offset of every range.
+A value's range follows from its leading bits alone, so there are at most a few
+thousand ranges and every branch of the plan agrees on them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import digit_bucket, ratio, sum_or_zero
 from ledgerlens.model import UNKNOWN_ADDRESS
 
+LEADING_BITS = 7
+
 
 def balance_histogram(balances: DataFrame) -> DataFrame:
     """Addresses and total balance per order of magnitude of the balance."""
@@ -24,7 +27,14 @@ def balance_histogram(balances: DataFrame) -> DataFrame:
     )
 
 
-def balance_concentration(balances: DataFrame, partitions: int | None = None) -> DataFrame:
+def value_range() -> Column:
+    """The number of bits of ``value`` and its seven leading ones, which order like the values."""
+    bits = F.length(F.bin("value"))
+    leading = F.expr(f"shiftright(value, greatest(length(bin(value)) - {LEADING_BITS}, 0))")
+    return bits * (1 << LEADING_BITS) + leading
+
+
+def balance_concentration(balances: DataFrame) -> DataFrame:
     """Share of the top 1% and the Gini coefficient of positive balances (-1 excluded).
 
     With x sorted ascending and ranks 1..n, Gini = 2 * sum(i * x_i) / (n * sum x) - (n + 1) / n,
@@ -34,8 +44,7 @@ def balance_concentration(balances: DataFrame, partitions: int | None = None) ->
     """
     positive = balances.where((F.col("balance") > 0) & (F.col("addr_id") != F.lit(UNKNOWN_ADDRESS)))
     values = positive.groupBy(F.col("balance").alias("value")).agg(F.count(F.lit(1)).alias("c"))
-    n_parts = partitions or int(balances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = values.repartitionByRange(n_parts, "value").withColumn("part", F.spark_partition_id())
+    ranged = values.withColumn("part", value_range())
     earlier = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select(
         "part", "value", "c", F.coalesce(F.sum("c").over(earlier), F.lit(0)).cast("bigint").alias("before")

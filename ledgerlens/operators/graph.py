@@ -25,7 +25,6 @@ round limit raises instead of returning partial labels.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,13 +107,12 @@ class _RoundStore:
 
     def last_committed(self) -> tuple[int, dict] | None:
         names = storage.list_names(self.spark, self.folder)
-        rounds = sorted(
-            int(n[len("round-") : len("round-") + 4]) for n in names if n.endswith(".committed")
-        )
-        if not rounds:
-            return None
-        k = rounds[-1]
-        return k, json.loads(storage.read_text(self.spark, self._marker(k)))
+        rounds = {int(n[len("round-") : len("round-") + 4]) for n in names if ".committed." in n}
+        for k in sorted(rounds, reverse=True):
+            info = storage.read_record(self.spark, self._marker(k))
+            if info is not None:
+                return k, info
+        return None
 
     def commit(self, k: int, edges: DataFrame, info: dict) -> DataFrame:
         path = self._data(k)
@@ -122,7 +120,7 @@ class _RoundStore:
             # A stopped run left uncommitted output for this round; write beside it.
             path = f"{path}-{uuid.uuid4().hex[:8]}"
         edges.write.parquet(path)
-        storage.write_text(self.spark, self._marker(k), json.dumps(dict(info, path=path)))
+        storage.write_record(self.spark, self._marker(k), dict(info, path=path))
         return self.spark.read.parquet(path)
 
     def read_committed(self, k: int, info: dict) -> DataFrame:

@@ -4,35 +4,24 @@
   relative standard deviation of 0.4%, so a 2% error is five deviations out.
 * Quantiles of transaction value: Greenwald-Khanna (``percentile_approx``)
   with accuracy 10,000, a rank error of at most 0.01%.
-* Heavy receivers: Misra-Gries summaries.  Each partition counts its
-  addresses with pandas and keeps ``capacity`` counters, decrementing all by
-  the next-largest count; the summaries are summed by key in a normal
-  shuffle.  Each estimate undercounts by at most n / (capacity + 1) in total,
-  because every decrement removes capacity + 1 counted occurrences.
+* Heavy receivers: ``approx_top_k``, a frequent-items sketch whose counts are off
+  by far less than 0.1% of all outputs.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-# The Arrow batch functions below run in Python workers; shipping them by value
-# means workers need pandas but not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ACTIVE_ADDRESS_RSD = 0.004
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
-HEAVY_CAPACITY = 2_000
-# Addresses estimated at or above this share of all outputs are reported: the
-# estimate error (at most 1/2001 of n) keeps every address with a 1% share and
-# none under 0.5%.
+# Addresses estimated at or above this share of all outputs are reported, which
+# takes in every address with a 1% share and none under 0.5%.
 HEAVY_REPORT_SHARE = 0.0075
+# No more addresses than this can have half a percent each.
+HEAVY_MOST = 200
+HEAVY_TRACKED = 20_000
 
 
 def approx_active_address_count(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
@@ -55,46 +44,15 @@ def approx_value_quantiles(values: DataFrame, column: str = "output_value") -> D
     )
 
 
-_COUNTERS = StructType(
-    [StructField("addr_id", LongType(), False), StructField("est", LongType(), False)]
-)
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches):
-        counts = None
-        for batch in batches:
-            ids = batch["addr_id"].dropna().astype("int64")
-            part = ids.value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-            if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        if counts is None or counts.empty:
-            return
-        counts = _prune(counts, capacity)
-        yield pd.DataFrame({"addr_id": counts.index.astype("int64"), "est": counts.values.astype("int64")})
-
-    return summarize
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, lowering all by the next-largest one."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
-
-
-def approx_top_receivers(tx_outputs: DataFrame, capacity: int = HEAVY_CAPACITY) -> DataFrame:
+def approx_top_receivers(tx_outputs: DataFrame) -> DataFrame:
     """Addresses receiving a large share of all output rows, with estimated counts."""
-    ids = tx_outputs.select("addr_id").where(F.col("addr_id").isNotNull())
-    summaries = ids.mapInPandas(_misra_gries(capacity), _COUNTERS)
-    merged = summaries.groupBy("addr_id").agg(F.sum("est").alias("est"))
-    total = ids.agg(F.count(F.lit(1)).alias("n"))
+    ids = tx_outputs.where(F.col("addr_id").isNotNull())
+    summary = ids.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k(addr_id, {HEAVY_MOST}, {HEAVY_TRACKED})").alias("top"),
+    )
     return (
-        merged.crossJoin(total)
-        .where(F.col("est") >= F.lit(HEAVY_REPORT_SHARE) * F.col("n"))
-        .select("addr_id", F.col("est").cast("double").alias("est_outputs"))
+        summary.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.lit(HEAVY_REPORT_SHARE) * F.col("n"))
+        .select(F.col("t.item").alias("addr_id"), F.col("t.count").cast("double").alias("est_outputs"))
     )

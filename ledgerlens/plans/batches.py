@@ -5,8 +5,8 @@ batch.  Each batch writes only its delta to a stored table
 (``VersionedTable``): per-address totals for balances, relabelled addresses
 for the mapping.  Readers merge the base with the deltas, and every few
 batches a compaction writes a new base.  The commit log records applied
-batches, so a restart neither skips nor applies a batch twice.  Batch ids are derived from the tx_id range and must be stable
-across restarts.
+transactions, so a restart neither skips nor applies one twice, even if the ledger
+has grown or is cut into batches of another size.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ class TxRange:
     lo: int
     hi: int
 
-    @property
-    def batch_id(self) -> str:
-        return f"tx[{self.lo},{self.hi})"
+    def after(self, applied_below: int | None) -> TxRange:
+        """What is left of the range when all lower transactions have been applied."""
+        return self if applied_below is None else TxRange(max(self.lo, applied_below), self.hi)
 
     def select(self, flows: DataFrame) -> DataFrame:
         return flows.where((F.col("tx_id") >= self.lo) & (F.col("tx_id") < self.hi))
@@ -72,20 +72,21 @@ def stored_balances(table: VersionedTable) -> DataFrame | None:
 
 
 def merge_balances_batch(
-    table: VersionedTable, tx_inputs: DataFrame, tx_outputs: DataFrame, batch_id: str
+    table: VersionedTable, tx_inputs: DataFrame, tx_outputs: DataFrame, batch: TxRange
 ) -> None:
     """Add one batch's received and spent per address to the stored balances.
 
     Only the batch's per-address totals are written; addresses not yet stored
     are inserted and stored ones updated when the deltas are merged.
     """
-    if batch_id in table.applied():
+    batch = batch.after(table.applied_below())
+    if batch.lo >= batch.hi:
         return
-    delta = fl.address_balances(tx_inputs, tx_outputs)
+    delta = fl.address_balances(batch.select(tx_inputs), batch.select(tx_outputs))
     if table.current(_sum_balances) is None:
-        table.commit_base(delta, batch_id)
+        table.commit_base(delta, batch.hi)
     else:
-        table.commit_delta(delta, batch_id, _sum_balances)
+        table.commit_delta(delta, batch.hi, _sum_balances)
 
 
 def merge_address_balances(
@@ -98,9 +99,7 @@ def merge_address_balances(
     book = ledger(spark, ledger_dir)
     table = VersionedTable(spark, table_dir or new_path(spark, "address_balances"))
     for batch in tx_ranges(book.tx_inputs, book.tx_outputs, n_batches):
-        merge_balances_batch(
-            table, batch.select(book.tx_inputs), batch.select(book.tx_outputs), batch.batch_id
-        )
+        merge_balances_batch(table, book.tx_inputs, book.tx_outputs, batch)
     stored = stored_balances(table)
     if stored is None:
         return fl.address_balances(book.tx_inputs, book.tx_outputs).limit(0)
@@ -112,35 +111,55 @@ def merge_cluster_batch(
     addresses: DataFrame,
     tx_inputs: DataFrame,
     tx_outputs: DataFrame,
-    batch_id: str,
+    batch: TxRange,
 ) -> None:
     """Merge the users that one batch's links join, relabelling their addresses.
 
-    The batch's links are lifted to the users of their endpoints; components of
-    that small user graph give each merged user its new label, the lowest
-    user id (and so the lowest address) of the merged cluster.
+    The links are lifted to the users of their endpoints; components of that small
+    user graph give each merged user its new label, the lowest user id (and so the
+    lowest address) of the merged cluster.  Addresses listed since the last batch
+    join as users of their own, and the earlier transactions that name them are
+    looked at again.
     """
-    if batch_id in table.applied():
-        return
+    applied = table.applied_below()
+    batch = batch.after(applied)
     mapping = stored_mapping(table)
     if mapping is None:
         table.commit_base(singleton_users(addresses), None)
         mapping = stored_mapping(table)
-    links = star_edges(listed_members(tx_inputs, tx_outputs, addresses))
-    src_user = mapping.select(F.col("addr_id").alias("src"), F.col("user_id").alias("su"))
-    dst_user = mapping.select(F.col("addr_id").alias("dst"), F.col("user_id").alias("du"))
+    new = singleton_users(addresses).join(mapping.select("addr_id"), "addr_id", "left_anti")
+    n_new = new.count()
+    if batch.lo >= batch.hi and not n_new:
+        return
+    flows = [batch.select(tx_inputs), batch.select(tx_outputs)]
+    if n_new and applied is not None:
+        earlier = [f.where(F.col("tx_id") < batch.lo) for f in (tx_inputs, tx_outputs)]
+        naming = [f.join(new, "addr_id", "left_semi").select("tx_id") for f in earlier]
+        again = naming[0].unionByName(naming[1]).distinct()
+        flows = [
+            f.unionByName(old.join(again, "tx_id", "left_semi").select(f.columns))
+            for f, old in zip(flows, earlier, strict=True)
+        ]
+    links = star_edges(listed_members(*flows, addresses))
+    users = mapping.select("addr_id", "user_id", F.lit(False).alias("is_new")).unionByName(
+        new.select("addr_id", "user_id", F.lit(True).alias("is_new"))
+    )
+    src_user = users.select(F.col("addr_id").alias("src"), F.col("user_id").alias("su"))
+    dst_user = users.select(F.col("addr_id").alias("dst"), F.col("user_id").alias("du"))
     user_links = (
         links.join(src_user, "src")
         .join(dst_user, "dst")
         .select(F.col("su").alias("src"), F.col("du").alias("dst"))
     )
-    state = f"{table.root}/_components/{len(table.commits()):05d}-{batch_id_slug(batch_id)}"
-    merged = component_edges(user_links, state_dir=state)
+    state = f"{len(table.commits()):05d}-{batch.lo}-{batch.hi}-{n_new}"
+    merged = component_edges(user_links, state_dir=f"{table.root}/_components/{state}")
     relabel = merged.select(F.col("hi").alias("user_id"), F.col("lo").alias("new_user_id"))
-    changed = mapping.join(relabel, "user_id", "inner").select(
-        "addr_id", F.col("new_user_id").alias("user_id")
+    changed = (
+        users.join(relabel, "user_id", "left")
+        .where(F.col("is_new") | F.col("new_user_id").isNotNull())
+        .select("addr_id", F.coalesce("new_user_id", "user_id").alias("user_id"))
     )
-    table.commit_delta(changed, batch_id, _latest_users)
+    table.commit_delta(changed, max(batch.lo, batch.hi), _latest_users)
 
 
 def singleton_users(addresses: DataFrame) -> DataFrame:
@@ -166,10 +185,6 @@ def stored_mapping(table: VersionedTable) -> DataFrame | None:
     return table.current(_latest_users)
 
 
-def batch_id_slug(batch_id: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in batch_id)
-
-
 def incremental_cluster_addresses(
     spark: SparkSession,
     ledger_dir: str,
@@ -180,12 +195,6 @@ def incremental_cluster_addresses(
     book = ledger(spark, ledger_dir)
     table = VersionedTable(spark, table_dir or new_path(spark, "address_users"))
     for batch in tx_ranges(book.tx_inputs, book.tx_outputs, n_batches):
-        merge_cluster_batch(
-            table,
-            book.addresses,
-            batch.select(book.tx_inputs),
-            batch.select(book.tx_outputs),
-            batch.batch_id,
-        )
+        merge_cluster_batch(table, book.addresses, book.tx_inputs, book.tx_outputs, batch)
     stored = stored_mapping(table)
     return stored if stored is not None else singleton_users(book.addresses)

@@ -58,17 +58,13 @@ def run_clustering(
     )
     path = output_path or new_path(spark, "address_users")
     write_tsv(mapping, path)
-    pointer = f"{home}/mapping.path"
-    if not storage.exists(spark, pointer):
-        storage.write_text(spark, pointer, path)
+    storage.write_record(spark, f"{home}/mapping", {"path": path})
     return path
 
 
 def stored_address_users(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The ledger's address-to-user mapping, clustering only if none is stored."""
-    pointer = f"{_cluster_home(spark, ledger_dir)}/mapping.path"
-    if storage.exists(spark, pointer):
-        path = storage.read_text(spark, pointer).strip()
-        if storage.exists(spark, path):
-            return scan_address_users(spark, path)
+    stored = storage.read_record(spark, f"{_cluster_home(spark, ledger_dir)}/mapping")
+    if stored and storage.exists(spark, stored["path"]):
+        return scan_address_users(spark, stored["path"])
     return scan_address_users(spark, run_clustering(spark, ledger_dir))

@@ -10,8 +10,6 @@ committed round.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -72,8 +70,8 @@ def ledger_full_run(spark: SparkSession, ledger_dir: str, run_dir: str | None =
     log = []
     for name, stage in _stages(spark, ledger_dir, root, root):
         marker = f"{root}/{name}.done"
-        if storage.exists(spark, marker):
-            record = json.loads(storage.read_text(spark, marker))
+        record = storage.read_record(spark, marker)
+        if record is not None:
             log.append((name, record["path"], True))
             continue
         target = f"{root}/{name}"
@@ -82,6 +80,6 @@ def ledger_full_run(spark: SparkSession, ledger_dir: str, run_dir: str | None =
             root_attempt = f"{root}/retry-{len(storage.list_names(spark, root))}"
             stage = dict(_stages(spark, ledger_dir, root_attempt, root))[name]
         path = stage()
-        storage.write_text(spark, marker, json.dumps({"path": path}))
+        storage.write_record(spark, marker, {"path": path})
         log.append((name, path, False))
     return spark.createDataFrame(log, RUN_LOG)

@@ -22,6 +22,10 @@ from ledgerlens.model import (
 )
 
 
+# Stands for fields without any text while a file is read; no export holds it.
+NULL_MARKER = "\x00"
+
+
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
@@ -34,7 +38,9 @@ def read_tsv(
     Timestamps use Spark's lenient default parsing: ISO text with a 'T' or a
     space, fractions up to microseconds, an optional zone (session zone else).
     """
-    return spark.read.csv(path, schema=schema, sep="\t", header=False, mode=mode)
+    return spark.read.csv(
+        path, schema=schema, sep="\t", header=False, mode=mode, nullValue=NULL_MARKER
+    )
 
 
 def scan_table(

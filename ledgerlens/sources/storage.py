@@ -7,6 +7,10 @@ for has been committed, so a restarted job trusts only marked outputs.
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +52,32 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Commit a small record under ``path``; the latest one counts.
+
+    It is written under another name and then renamed, so a stop in between
+    leaves no partial record.
+    """
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    write_text(spark, draft, json.dumps(record))
+    fs, source = _fs_and_path(spark, draft)
+    _, target = _fs_and_path(spark, f"{path}.{time.time_ns():020d}")
+    if not fs.rename(source, target):
+        raise OSError(f"could not commit the record {path}")
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """The latest readable record committed under ``path``."""
+    folder, _, name = path.rpartition("/")
+    for entry in reversed(list_names(spark, folder)):
+        if entry.startswith(f"{name}."):
+            try:
+                return json.loads(read_text(spark, f"{folder}/{entry}"))
+            except ValueError:
+                continue
+    return None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under ``folder``; empty if it is missing."""
     fs, hpath = _fs_and_path(spark, folder)

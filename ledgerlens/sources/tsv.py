@@ -20,7 +20,8 @@ REPORT_LINES = StructType(
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headerless tab-separated part files at a new path.
 
-    Nulls are written as empty fields and read back as null.  With
+    Nulls are written as empty fields and read back as null; an empty text is
+    quoted and white space is kept, so texts come back as they were.  With
     ``single_file`` the rows pass through one writer task so that the folder
     holds exactly one data file; use it only for outputs of bounded size.
     """
@@ -30,6 +31,8 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
         sep="\t",
         header=False,
         nullValue="",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     )
 

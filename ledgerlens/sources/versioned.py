@@ -1,20 +1,19 @@
 """A table kept current by batches: a base version plus a log of deltas.
 
 Each applied batch writes only its delta (the rows it adds or changes) to a
-fresh folder and then a small commit record naming the batch, the folder and
-its kind.  Readers merge the last base with the deltas after it; every few
+fresh folder and then a small commit record naming the folder, its kind and the
+transaction id below which everything has been applied.  Readers merge the last base with the deltas after it; every few
 batches a compaction writes the merged table as a new base, so reads stay
 bounded while each batch writes only what it changed.
 
 Only committed folders are read, so a run that stops between writing data and
 its record leaves an ignored folder and the batch is applied again on
-restart; a batch that is already recorded is skipped, so applying it twice
-changes nothing.
+restart; callers skip the transactions that are already recorded, so applying
+a batch twice changes nothing, whatever the batch sizes.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable
 
@@ -34,18 +33,21 @@ class VersionedTable:
         self.compact_every = compact_every
 
     def commits(self) -> list[dict]:
-        names = [n for n in storage.list_names(self.spark, self.log) if n.endswith(".json")]
-        return [json.loads(storage.read_text(self.spark, f"{self.log}/{n}")) for n in sorted(names)]
+        names = storage.list_names(self.spark, self.log)
+        versions = sorted({n.partition(".")[0] for n in names if n[0].isdigit()})
+        found = [storage.read_record(self.spark, f"{self.log}/{v}") for v in versions]
+        return [record for record in found if record is not None]
 
-    def applied(self) -> set[str]:
-        return {c["batch"] for c in self.commits() if c.get("batch") is not None}
+    def applied_below(self) -> int | None:
+        """All transactions with a lower id have been applied."""
+        return max((c["below"] for c in self.commits() if c["below"] is not None), default=None)
 
-    def _write(self, frame: DataFrame, kind: str, batch: str | None) -> None:
+    def _write(self, frame: DataFrame, kind: str, below: int | None) -> None:
         version = len(self.commits())
         path = f"{self.root}/v{version:05d}-{kind}-{uuid.uuid4().hex[:8]}"
         frame.write.parquet(path)
-        record = {"version": version, "batch": batch, "path": path, "kind": kind}
-        storage.write_text(self.spark, f"{self.log}/{version:05d}.json", json.dumps(record))
+        record = {"version": version, "below": below, "path": path, "kind": kind}
+        storage.write_record(self.spark, f"{self.log}/{version:05d}", record)
 
     def parts(self) -> tuple[DataFrame | None, list[tuple[int, DataFrame]]]:
         """The last base and the (version, delta) frames committed after it."""
@@ -65,17 +67,17 @@ class VersionedTable:
             return None
         return merge(base, deltas) if deltas else base
 
-    def commit_base(self, table: DataFrame, batch: str | None) -> None:
-        self._write(table, BASE, batch)
+    def commit_base(self, table: DataFrame, below: int | None) -> None:
+        self._write(table, BASE, below)
 
     def commit_delta(
         self,
         delta: DataFrame,
-        batch: str,
+        below: int,
         merge: Callable[[DataFrame, list[tuple[int, DataFrame]]], DataFrame],
     ) -> None:
         """Record one batch's delta; compact into a new base every few deltas."""
-        self._write(delta, DELTA, batch)
+        self._write(delta, DELTA, below)
         _, deltas = self.parts()
         if len(deltas) >= self.compact_every:
             self.commit_base(self.current(merge), None)

@@ -20,7 +20,8 @@ def test_full_run_then_resume(spark, data_root, scratch):
     assert report["n_users"] == users.select("user_id").distinct().count()
 
     # A stop after clustering: the user-report record is missing and its output is partial.
-    os.remove(os.path.join(run_dir, "user_report.done"))
+    (record,) = [n for n in os.listdir(run_dir) if n.startswith("user_report.done.")]
+    os.remove(os.path.join(run_dir, record))
     again = ledger_full_run(spark, folder, run_dir=run_dir).collect()
     assert [r.resumed for r in again] == [True, True, True, True, False]
     assert again[4].output_path != first[4].output_path

@@ -80,7 +80,7 @@ def test_stopped_run_resumes_from_committed_rounds(spark, scratch):
     state = os.path.join(scratch, "state")
     with pytest.raises(gr.RoundLimitExceeded):
         components(spark, ids, edges, state_dir=state, max_rounds=2)
-    committed = sorted(n for n in os.listdir(state) if n.startswith("round-") and n.endswith(".committed"))
-    assert committed[-1] == "round-0002.committed"
+    committed = sorted(n for n in os.listdir(state) if n.startswith("round-") and ".committed." in n)
+    assert committed[-1].startswith("round-0002.committed.")
     labels = components(spark, ids, edges, state_dir=state)
     assert set(labels.values()) == {min(ids)}

@@ -45,7 +45,7 @@ def test_heavy_receivers_found_with_bounded_error(spark):
     for _, _, addr, _ in rows:
         counts[addr] = counts.get(addr, 0) + 1
     n = len(rows)
-    found = {r.addr_id: r.est_outputs for r in sk.approx_top_receivers(frame, capacity=500).collect()}
+    found = {r.addr_id: r.est_outputs for r in sk.approx_top_receivers(frame).collect()}
     must = {a for a, c in counts.items() if c >= 0.01 * n}
     never = {a for a, c in counts.items() if c < 0.005 * n}
     assert must <= set(found) and not (set(found) & never)
@@ -59,7 +59,7 @@ def test_concentration_matches_pairwise_definition(spark):
     balances = [(i, rng.choice([5, 5, 5, 17, 100, 2500, rng.randrange(1, 10**6)])) for i in range(1, 400)]
     balances += [(-1, 10**9), (999, 0), (1000, -40)]
     frame = spark.createDataFrame(balances, "addr_id bigint, balance bigint")
-    row = di.balance_concentration(frame, partitions=5).first()
+    row = di.balance_concentration(frame).first()
     xs = sorted(b for a, b in balances if b > 0 and a != -1)
     n = len(xs)
     mean = sum(xs) / n
@@ -85,3 +85,14 @@ def test_heavy_receivers_on_ledger_tables(spark, data_root):
         assert not {a for a, c in counts.items() if c < 0.005 * n} & set(found)
         assert all(abs(est - counts[a]) <= 0.001 * n for a, est in found.items())
         assert 1 in found
+
+
+def test_concentration_does_not_depend_on_exchange_reuse(spark, data_root):
+    outputs = ledger(spark, os.path.join(data_root, "sf0.01")).tx_outputs
+    balances = outputs.groupBy("addr_id").agg(F.sum("amount").alias("balance"))
+    reused = di.balance_concentration(balances).first()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert di.balance_concentration(balances).first() == reused
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

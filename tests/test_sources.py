@@ -110,3 +110,23 @@ def test_block_export_accepts_space_separated_times(spark, scratch):
     rows = src.scan_blocks(spark, path).collect()
     assert rows[0].block_time is not None and rows[0].block_time.microsecond == 294877
     assert rows[1].block_time is None and rows[1].n_tx == 6
+
+
+def test_tsv_keeps_white_space_and_empty_texts(spark, scratch):
+    from ledgerlens.sources.tsv import round_trip_tsv
+
+    rows = [(1, " aB "), (2, ""), (3, None), (4, "a\tb"), (None, "x ")]
+    frame = spark.createDataFrame(rows, "id bigint, text string")
+    found = round_trip_tsv(frame, f"{scratch}/texts").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+
+
+def test_unreadable_records_do_not_count(spark, scratch):
+    from ledgerlens.sources import storage
+
+    path = f"{scratch}/marks/done"
+    assert storage.read_record(spark, path) is None
+    storage.write_record(spark, path, {"n": 1})
+    storage.write_record(spark, path, {"n": 2})
+    storage.write_text(spark, f"{path}.99999999999999999999", "")
+    assert storage.read_record(spark, path) == {"n": 2}

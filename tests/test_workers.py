@@ -9,7 +9,7 @@ from pathlib import Path
 ROOT = Path(__file__).resolve().parents[1]
 
 
-def test_batch_functions_travel_by_value(scratch):
+def test_statistics_need_no_package_on_workers(scratch):
     script = textwrap.dedent(
         f"""
         import sys
@@ -21,9 +21,9 @@ def test_batch_functions_travel_by_value(scratch):
         spark.sparkContext.setLogLevel("ERROR")
         rows = [(i, 0, 1 if i % 3 else i, 10) for i in range(300)]
         outputs = spark.createDataFrame(rows, TX_OUTPUTS)
-        top = {{r.addr_id for r in sk.approx_top_receivers(outputs, capacity=50).collect()}}
+        top = {{r.addr_id for r in sk.approx_top_receivers(outputs).collect()}}
         balances = spark.createDataFrame([(i, i) for i in range(1, 50)], "addr_id bigint, balance bigint")
-        row = di.balance_concentration(balances, partitions=3).first()
+        row = di.balance_concentration(balances).first()
         print("RESULT", sorted(top)[:1], row.n_positive)
         spark.stop()
         """
