@@ -68,15 +68,15 @@ def fit_features(features: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel
     size = 1 << BITS
     if len(toxic) == 0 or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(size, np.float32), -50.0)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    bucket = np.concatenate(features)
-    found = [
-        SMOOTHING + np.bincount(bucket[toxic[row] == label], minlength=size) for label in (0, 1)
-    ]
+    found = np.full((2, size), SMOOTHING)
+    for text, label in zip(features, toxic, strict=True):
+        found[label, text] += 1
     texts = np.bincount(toxic, minlength=2) + SMOOTHING
     ratio = np.log(found[1] / texts[1]) - np.log(found[0] / texts[0])
     told = np.abs(ratio) >= SIGNIFICANT * np.sqrt(1 / found[0] + 1 / found[1])
-    row, bucket = row[told[bucket]], bucket[told[bucket]]
+    features = [text[told[text]] for text in features]
+    row = np.repeat(np.arange(len(features)), [len(text) for text in features])
+    bucket = np.concatenate(features)
 
     # Adam on the mean logistic loss with an L2 penalty: steps of one size for
     # every feature let rare n-grams learn as fast as common ones.
