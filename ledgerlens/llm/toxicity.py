@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from ledgerlens.llm.common import is_held_out, sample_by_hash, table
 from ledgerlens.llm.ngrams import hashed_ngrams
@@ -95,10 +95,11 @@ def fit_features(features: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel
     return ToxicityModel((weight * ratio).astype(np.float32), float(bias))
 
 
-@pandas_udf(ArrayType(IntegerType()))
+@pandas_udf(BinaryType())
 def _contained(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The n-grams of each text as packed 32-bit integers, which reach the driver at four bytes each."""
     for batch in texts:
-        yield batch.map(contained_ngrams, na_action=None)
+        yield pd.Series([contained_ngrams(t).tobytes() for t in batch], dtype=object)
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -112,7 +113,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .select("toxic", _contained("text").alias("ngrams"))
         .toPandas()
     )
-    return fit_features(list(rows["ngrams"]), rows["toxic"].to_numpy(np.int64))
+    features = [np.frombuffer(packed, np.int32) for packed in rows["ngrams"]]
+    return fit_features(features, rows["toxic"].to_numpy(np.int64))
 
 
 def score(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
