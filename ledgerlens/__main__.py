@@ -2,6 +2,7 @@
 
     spark-submit --py-files ledgerlens.zip -m ledgerlens address_report hdfs:///ledger
     python -m ledgerlens user_report /data/ledger --output /data/out/user_report
+    python -m ledgerlens address_balances --table tx_inputs=/dump/in.tsv --table tx_outputs=/dump/out.tsv
 
 Jobs that store their own output (reports, clustering, the full run) write it
 under ``spark.checkpoint.dir``; ``--output`` additionally stores the returned
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 
+from ledgerlens.model import TABLE_SCHEMAS
 from ledgerlens.plans import (
     address_stats,
     batches,
@@ -43,20 +45,44 @@ JOBS = {
     "merge_address_balances": batches.merge_address_balances,
     "incremental_cluster_addresses": batches.incremental_cluster_addresses,
     "full_run": full_run.ledger_full_run,
+    "run_summary": full_run.run_summary,
+    "change_outputs": transaction_stats.change_outputs,
+    "unspent_value_by_age": transaction_stats.unspent_value_by_age,
 }
 
 
+def table_argument(text: str) -> tuple[str, str | tuple[str, str]]:
+    """``NAME=PATH`` or ``NAME:FORMAT=PATH`` as an entry of a ledger's table paths."""
+    name, found, path = text.partition("=")
+    name, _, fmt = name.partition(":")
+    if not found or name not in TABLE_SCHEMAS or fmt not in ("", "parquet", "tsv"):
+        raise argparse.ArgumentTypeError(f"not a table and its path: {text!r}")
+    return name, (path, fmt) if fmt else path
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("ledger_dir", help="folder holding <table>.parquet for each ledger table")
+    parser.add_argument(
+        "ledger_dir", nargs="?", help="folder holding <table>.parquet for each ledger table"
+    )
+    parser.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        type=table_argument,
+        metavar="NAME[:FORMAT]=PATH",
+        help="path of one table, in place of the folder; FORMAT is parquet or tsv, else the path tells it",
+    )
     parser.add_argument("--output", help="store the result as Parquet at this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
+    if bool(args.ledger_dir) == bool(args.table):
+        parser.error("give either a ledger folder or a --table for each table that the job reads")
 
     spark = build_session()
     shared_dir(spark)
-    result = JOBS[args.job](spark, args.ledger_dir)
+    result = JOBS[args.job](spark, args.ledger_dir or dict(args.table))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -208,6 +208,12 @@ def address_tx_counts(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
     )
 
 
+def address_reuse(tx_outputs: DataFrame) -> DataFrame:
+    """Distinct transactions paying each address; more than one links its payments."""
+    paid = tx_outputs.where(F.col("addr_id").isNotNull()).select("addr_id", "tx_id").distinct()
+    return paid.groupBy("addr_id").agg(F.count(F.lit(1)).alias("n_paying_txs"))
+
+
 # DuckDB statements of the same results, used as test oracles.
 ADDRESS_BALANCES_SQL = """
 SELECT addr_id, CAST(sum(r) AS BIGINT) AS received, CAST(sum(s) AS BIGINT) AS spent,
@@ -266,3 +272,6 @@ SELECT addr_id,
 FROM (SELECT addr_id, tx_id, 0 AS side FROM tx_inputs UNION ALL SELECT addr_id, tx_id, 1 FROM tx_outputs)
 WHERE addr_id IS NOT NULL GROUP BY addr_id
 """
+ADDRESS_REUSE_SQL = """
+SELECT addr_id, count(DISTINCT tx_id) AS n_paying_txs FROM tx_outputs WHERE addr_id IS NOT NULL GROUP BY addr_id
+"""

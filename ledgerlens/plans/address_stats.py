@@ -75,6 +75,10 @@ def address_tx_counts(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return fl.address_tx_counts(book.tx_inputs, book.tx_outputs)
 
 
+def address_reuse(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return fl.address_reuse(ledger(spark, ledger_dir).tx_outputs)
+
+
 def address_first_last_seen(spark: SparkSession, ledger_dir: str) -> DataFrame:
     book = ledger(spark, ledger_dir)
     return bl.address_first_last_seen(book.tx_inputs, book.tx_outputs, book.tx_headers, book.blocks)

@@ -17,17 +17,18 @@ from ledgerlens.operators.graph import DEFAULT_MAX_ROUNDS
 from ledgerlens.operators.users import cluster_addresses
 from ledgerlens.session import new_path, shared_dir
 from ledgerlens.sources import storage
-from ledgerlens.sources.ledger import load_ledger, scan_address_users, table_path
+from ledgerlens.sources.ledger import LedgerSource, load_ledger, scan_address_users, table_path
 from ledgerlens.sources.tsv import write_tsv
 
 CLUSTER_INPUTS = ("addresses", "tx_inputs", "tx_outputs")
 
 
-def ledger(spark: SparkSession, ledger_dir: str) -> Ledger:
+def ledger(spark: SparkSession, ledger_dir: LedgerSource) -> Ledger:
+    """The ledger that a job reads: a folder of Parquet tables, or one path per table."""
     return load_ledger(spark, ledger_dir)
 
 
-def input_key(spark: SparkSession, ledger_dir: str, tables: tuple[str, ...]) -> str:
+def input_key(spark: SparkSession, ledger_dir: LedgerSource, tables: tuple[str, ...]) -> str:
     return storage.fingerprint(spark, [table_path(ledger_dir, name) for name in tables])
 
 

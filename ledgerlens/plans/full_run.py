@@ -11,12 +11,17 @@ committed round.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from ledgerlens.operators import transactions as tr
+from ledgerlens.operators import users as us
 from ledgerlens.plans import address_stats, clustering, transaction_stats, user_stats
-from ledgerlens.plans.common import input_key, run_clustering
-from ledgerlens.session import shared_dir
+from ledgerlens.plans.common import input_key, ledger, run_clustering
+from ledgerlens.session import new_path, shared_dir
 from ledgerlens.sources import storage
+from ledgerlens.sources.ledger import LedgerSource, read_tsv
+from ledgerlens.sources.tsv import read_report, write_report
 
 LEDGER_TABLES = ("tx_inputs", "tx_outputs", "tx_headers", "tx_hashes", "addresses", "blocks")
 
@@ -62,7 +67,7 @@ def _stages(spark: SparkSession, ledger_dir: str, root: str, state_root: str):
     ]
 
 
-def ledger_full_run(spark: SparkSession, ledger_dir: str, run_dir: str | None = None) -> DataFrame:
+def ledger_full_run(spark: SparkSession, ledger_dir: LedgerSource, run_dir: str | None = None) -> DataFrame:
     """Run every stage not yet recorded as done; returns the stage log."""
     root = run_dir or (
         f"{shared_dir(spark)}/ledgerlens/full-run/{input_key(spark, ledger_dir, LEDGER_TABLES)}"
@@ -83,3 +88,43 @@ def ledger_full_run(spark: SparkSession, ledger_dir: str, run_dir: str | None =
         storage.write_record(spark, marker, {"path": path})
         log.append((name, path, False))
     return spark.createDataFrame(log, RUN_LOG)
+
+
+def run_summary(spark: SparkSession, ledger_dir: LedgerSource, run_dir: str | None = None) -> DataFrame:
+    """Run every stage, then store and return the main figures of its reports in one row."""
+    log = ledger_full_run(spark, ledger_dir, run_dir).collect()
+    paths = {stage.stage: stage.output_path for stage in log}
+    addresses = read_report(spark, paths["address_report"], address_stats.ADDRESS_REPORT_SCHEMA)
+    users = read_report(spark, paths["user_report"], user_stats.USER_REPORT_SCHEMA)
+    columns = transaction_stats.transaction_report_rows(ledger(spark, ledger_dir)).schema
+    # The counts stand beside each transaction tied for the most inputs.
+    counts = read_tsv(spark, paths["transaction_report"], columns).agg(
+        *[F.max(name).alias(name) for name in ("n_transactions", "n_addresses", "n_blocks", "n_coinbase")]
+    )
+    summary = (
+        counts.crossJoin(
+            addresses.select("richest_addr_id", "richest_balance", "total_balance", "total_output_value")
+        )
+        .crossJoin(
+            users.select(
+                "n_users",
+                "richest_user_id",
+                F.col("richest_balance").alias("richest_user_balance"),
+                "largest_payment_tx_id",
+                "largest_payment",
+                "largest_payment_hash",
+            )
+        )
+    )
+    path = new_path(spark, "run_summary")
+    write_report(summary, path)
+    return read_report(spark, path, summary.schema)
+
+
+RUN_SUMMARY_SQL = f"""
+SELECT c.n_transactions, c.n_addresses, c.n_blocks, k.n_coinbase, a.richest_addr_id, a.richest_balance,
+       a.total_balance, a.total_output_value, u.n_users, u.richest_user_id, u.richest_balance AS richest_user_balance,
+       u.largest_payment_tx_id, u.largest_payment, u.largest_payment_hash
+FROM ({tr.LEDGER_COUNTS_SQL}) c CROSS JOIN ({tr.COINBASE_COUNT_SQL}) k
+CROSS JOIN ({address_stats.ADDRESS_REPORT_SQL}) a CROSS JOIN ({us.USER_REPORT_SQL}) u
+"""

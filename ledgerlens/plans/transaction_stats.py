@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import blocks as bl
+from ledgerlens.operators import coins as co
 from ledgerlens.operators import transactions as tr
 from ledgerlens.plans.common import ledger
 from ledgerlens.session import new_path
@@ -80,6 +81,16 @@ def daily_activity(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return bl.daily_activity(book.blocks, book.tx_headers, book.tx_inputs, book.tx_outputs)
 
 
+def change_outputs(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    book = ledger(spark, ledger_dir)
+    return co.change_outputs(book.tx_inputs, book.tx_outputs)
+
+
+def unspent_value_by_age(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    book = ledger(spark, ledger_dir)
+    return co.unspent_value_by_age(book.tx_outputs, book.tx_inputs, book.tx_headers, book.blocks)
+
+
 def transaction_report_rows(book) -> DataFrame:
     """Ledger counts, ratios and coinbase count beside each most-inputs transaction.
 

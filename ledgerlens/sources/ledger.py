@@ -6,10 +6,16 @@ column pruning and filter pushdown.  Headerless tab-separated exports are read
 with the same schema in PERMISSIVE mode by default: a field that does not parse
 becomes null, blank lines are skipped and extra trailing fields are ignored;
 ``mode="FAILFAST"`` makes a bad field an error instead.
+
+A ledger is named by its folder, which holds ``<table>.parquet``, or by a mapping
+from each table's name to its own path.  Paths ending in ``.parquet`` are Parquet;
+any other path is text, unless the mapping gives a (path, format) pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +28,8 @@ from ledgerlens.model import (
 )
 
 
+LedgerSource = str | Mapping[str, str | tuple[str, str]]
+
 # Stands for fields without any text while a file is read; no export holds it.
 NULL_MARKER = "\x00"
 
@@ -96,16 +104,27 @@ def scan_address_users(spark: SparkSession, path: str, mode: str = "PERMISSIVE")
     return read_tsv(spark, path, ADDRESS_USERS, mode)
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    return f"{root.rstrip('/')}/{name}.{fmt}"
+def table_file(source: LedgerSource, name: str, fmt: str = "parquet") -> tuple[str, str | None]:
+    """Path of one table and its format, None where the path tells it."""
+    if isinstance(source, str):
+        return f"{source.rstrip('/')}/{name}.{fmt}", fmt
+    if name not in source:
+        raise KeyError(f"no path given for table {name!r}")
+    entry = source[name]
+    return (entry, None) if isinstance(entry, str) else (entry[0], entry[1])
+
+
+def table_path(source: LedgerSource, name: str) -> str:
+    return table_file(source, name)[0]
 
 
 def load_ledger(
-    spark: SparkSession, root: str, fmt: str = "parquet", mode: str = "PERMISSIVE"
+    spark: SparkSession, source: LedgerSource, fmt: str = "parquet", mode: str = "PERMISSIVE"
 ) -> Ledger:
-    """A ledger whose tables live as ``<root>/<table>.<fmt>``; loaded lazily."""
+    """The ledger at ``source``; ``fmt`` is the format of a folder's tables.  Loaded lazily."""
 
     def loader(name: str) -> DataFrame:
-        return scan_table(spark, table_path(root, name, fmt), TABLE_SCHEMAS[name], fmt, mode)
+        path, table_format = table_file(source, name, fmt)
+        return scan_table(spark, path, TABLE_SCHEMAS[name], table_format, mode)
 
     return Ledger(loader=loader)

@@ -6,6 +6,7 @@ import pytest
 
 from helpers import bag
 from ledgerlens.operators import blocks as bl
+from ledgerlens.operators import coins as co
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators import ownership as ow
 from ledgerlens.operators import quality as qa
@@ -20,6 +21,9 @@ CASES = [
     (address_stats.top_richest_addresses, fl.TOP_RICHEST_ADDRESSES_SQL),
     (address_stats.address_activity, fl.ADDRESS_ACTIVITY_SQL),
     (address_stats.address_tx_counts, fl.ADDRESS_TX_COUNTS_SQL),
+    (address_stats.address_reuse, fl.ADDRESS_REUSE_SQL),
+    (transaction_stats.change_outputs, co.CHANGE_OUTPUTS_SQL),
+    (transaction_stats.unspent_value_by_age, co.UNSPENT_VALUE_BY_AGE_SQL),
     (address_stats.address_first_last_seen, bl.ADDRESS_FIRST_LAST_SEEN_SQL),
     (address_stats.address_balance_history, bl.ADDRESS_BALANCE_HISTORY_SQL),
     (address_stats.balance_histogram, address_stats.BALANCE_HISTOGRAM_SQL),
