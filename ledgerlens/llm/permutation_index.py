@@ -5,7 +5,8 @@ in which it finds ``PIVOTS`` reference vectors near.  Vectors are indexed in blo
 A block holds one inverted file per pivot, listing the place that the pivot takes
 with each vector.  A search adds up, over the pivots, how far these places lie
 from the query's own (the footrule distance), keeps the best share of the block,
-and ranks those by their exact Euclidean distance.
+and ranks those by their exact Euclidean distance.  Equal vectors of a block take one
+place in that share, so that many copies don't crowd out other neighbours.
 
 Every vector is indexed; only the pivots come from a sample, picked by a hash of
 the ids.  Blocks of queries meet blocks of the index, so memory is bounded by two
@@ -98,19 +99,25 @@ def search_block(
     queries: tuple[np.ndarray, ...], block: tuple[np.ndarray, ...], k: int
 ) -> list[pd.DataFrame]:
     """Each query's ``k`` nearest vectors of one block."""
-    ids, vectors, places = block
-    reranked = min(len(ids), max(LEAST_RERANKED, int(len(ids) * RERANKED_SHARE)))
+    order = np.argsort(block[0], kind="stable")
+    ids, vectors = block[0][order], block[1][order]
+    # Equal vectors are compared once, whatever the sign of their zeros.
+    copy_of, _ = pd.factorize(np.array([v.tobytes() for v in vectors + 0.0], object))
+    first = np.unique(copy_of, return_index=True)[1]
+    vectors, places = vectors[first], block[2][:, order[first]]
+    reranked = min(len(first), max(LEAST_RERANKED, int(len(ids) * RERANKED_SHARE)))
     found = []
     for query_id, query, own in zip(queries[0], queries[1], queries[2].T, strict=True):
         footrule = np.abs(places - own[:, None]).sum(axis=0, dtype=np.int32)
-        # Ids break ties, so that of many equal vectors the first ones are kept.
-        near = np.lexsort((ids, footrule))[:reranked] if reranked < len(ids) else slice(None)
-        distance = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
-        near_ids = ids[near]
-        best = np.lexsort((near_ids, distance))
-        best = best[near_ids[best] != query_id][:k]
+        # Rows are in order of their ids, which so break ties in both rankings.
+        near = np.argsort(footrule, kind="stable")[:reranked]
+        distance = np.full(len(first), np.nan)
+        distance[near] = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
+        distance = distance[copy_of]
+        rows = np.flatnonzero(~np.isnan(distance) & (ids != query_id))
+        best = rows[np.argsort(distance[rows], kind="stable")[:k]]
         found.append(
-            pd.DataFrame({"query_id": query_id, "vec_id": near_ids[best], "score": distance[best]})
+            pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": distance[best]})
         )
     return found
 

@@ -37,6 +37,31 @@ def test_recall_and_scores(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0] == list(range(100, 110))
 
 
+def test_many_copies_leave_room_for_nearer_vectors():
+    random = np.random.default_rng(3)
+
+    def around(centres: np.ndarray, distance: float) -> np.ndarray:
+        steps = random.normal(size=centres.shape)
+        return centres + distance * steps / np.linalg.norm(steps, axis=1, keepdims=True)
+
+    copied = random.normal(size=(1, 24))
+    queries = around(np.repeat(copied, 60, axis=0), 3.0)
+    nearer = around(np.repeat(queries, 10, axis=0), 2.7)
+    others = random.normal(size=(2_071, 24))
+    matrix = np.concatenate([np.repeat(copied, 1_365, axis=0), queries, nearer, others])
+    ids, pivots = np.arange(len(matrix)), others[: pi.PIVOTS]
+    asked = slice(1_365, 1_425)
+    places = pi.places_of_pivots(matrix, pivots)
+    found = pi.search_block(
+        (ids[asked], queries, places[:, asked]), (ids, matrix, places), k=10
+    )
+    vectors = dict(enumerate(matrix))
+    hits = 0
+    for query, answer in zip(ids[asked], found, strict=True):
+        hits += len({i for _, i in exact_neighbours(vectors, query, 10)} & set(answer["vec_id"]))
+    assert hits >= 0.95 * 600
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0], 0.0), (1, [1.0, 3.0], 0.0)], VECTORS)
     found = pi.nearest(frame, frame.where("vec_id = 0"), k=10).collect()
