@@ -12,21 +12,22 @@ unlabelled loss less the good documents' share of it, may not fall below zero.
 The features are shares that describe a text's shape in any language: word
 length, symbols, capitals, punctuation marks, repeated lines and repeated words.
 Both classifiers are fitted on about ``MAX_SAMPLE`` texts of each kind, picked by
-a hash of their ids.  Null and empty texts get the score of a text without
+a hash of their ids; for the class prior, all unlabelled texts are ranked.  Null and empty texts get the score of a text without
 words.  Without any positive label every score is 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from ledgerlens.llm.common import is_held_out, sample_by_hash, table
 from ledgerlens.llm.quality_rules import text_statistics
@@ -95,12 +96,18 @@ def _minimise(slope, size: int) -> np.ndarray:
     return weight
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Fraction of positives among the unlabelled rows of inputs.
+def estimate_prior(
+    positive: np.ndarray,
+    unlabelled: np.ndarray,
+    count_reached: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> float:
+    """Fraction of positives among all unlabelled texts.
 
-    A classifier fitted on half of the rows ranks the other half.  Every cut of
-    the ranking bounds the fraction from above; the cut with the smallest bound,
-    sampling error included, gives the estimate.
+    A classifier fitted on half of the rows of inputs ranks the other positives and
+    all unlabelled texts.  Every cut of the ranking bounds the fraction from above;
+    the cut with the smallest bound, sampling error included, gives the estimate.
+    ``count_reached`` takes the classifier's weights and the ascending cuts, and
+    returns how many unlabelled texts reach none of the cuts, one, two and so on.
     """
     p_fit, u_fit = positive[::2], unlabelled[::2]
 
@@ -110,19 +117,39 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
         return up + down + PENALTY * w
 
     weight = _minimise(slope, positive.shape[1])
-    p_rest, u_rest = positive[1::2] @ weight, unlabelled[1::2] @ weight
-    if not len(p_rest) or not len(u_rest):
+    p_rest = positive[1::2] @ weight
+    if not len(p_rest):
         return 0.5
     cuts = np.quantile(p_rest, np.linspace(0, 0.9, 91))
     p_above = (p_rest >= cuts[:, None]).mean(axis=1)
-    u_above = (u_rest >= cuts[:, None]).mean(axis=1)
-    error = len(p_rest) ** -0.5 + len(u_rest) ** -0.5
+    reached = count_reached(weight, cuts)
+    u_above = reached[::-1].cumsum()[-2::-1] / reached.sum()
+    error = len(p_rest) ** -0.5 + reached.sum() ** -0.5
     best = int(np.argmin((u_above + error) / p_above))
     return float(np.clip(u_above[best] / p_above[best], 0.01, 0.99))
 
 
-def fit_shapes(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Fit on the shapes of trusted positives and of unlabelled texts."""
+def count_cuts_reached(
+    docs: DataFrame, model: QualityModel, weight: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
+    """How many texts of ``docs`` reach none of the ascending cuts, one, two and so on."""
+    parts = (model.centre, model.spread, weight, model.prior)
+
+    @pandas_udf(IntegerType())
+    def reached(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        local = QualityModel(*parts)
+        for batch in texts:
+            shapes = np.array([shape(t) for t in batch]).reshape(len(batch), len(local.centre))
+            yield pd.Series(np.searchsorted(cuts, local.inputs(shapes) @ local.weight, side="right"))
+
+    counts = np.zeros(len(cuts) + 1)
+    for place, n in docs.groupBy(reached("text").alias("reached")).count().collect():
+        counts[place] = n
+    return counts
+
+
+def fit_shapes(positive: np.ndarray, unlabelled: np.ndarray, docs: DataFrame) -> QualityModel:
+    """Fit on the shapes of trusted positives and of some of the unlabelled texts ``docs``."""
     size = len(shape(None))
     if not len(positive) or not len(unlabelled):
         never = np.zeros(2 * size + 1)
@@ -132,7 +159,7 @@ def fit_shapes(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
         positive.mean(axis=0), positive.std(axis=0) + 0.05, np.zeros(2 * size + 1), 0.0
     )
     p, u = model.inputs(positive), model.inputs(unlabelled)
-    prior = estimate_prior(p, u)
+    prior = estimate_prior(p, u, partial(count_cuts_reached, docs, model))
 
     def slope(w: np.ndarray) -> np.ndarray:
         p_score, u_score = _sigmoid(p @ w), _sigmoid(u @ w)
@@ -162,7 +189,9 @@ def fit(docs: DataFrame, positives: DataFrame) -> QualityModel:
     docs = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     trusted = sample_by_hash(positives.select("doc_id"), "doc_id", MAX_SAMPLE)
     return fit_shapes(
-        shapes(docs.join(trusted, "doc_id")), shapes(sample_by_hash(docs, "doc_id", MAX_SAMPLE))
+        shapes(docs.join(trusted, "doc_id")),
+        shapes(sample_by_hash(docs, "doc_id", MAX_SAMPLE)),
+        docs,
     )
 
 

@@ -59,3 +59,17 @@ def test_quality_is_learnt_from_positives_alone(spark, write_tables):
     right = sum(row.predicted == int(row.doc_id % 3 > 0) for row in held_out)
     assert right >= 0.97 * len(held_out)
     assert all(0 <= row.score <= 1 for row in found)
+
+
+def test_share_of_good_texts_is_counted_over_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(qc, "MAX_SAMPLE", 200)
+    rng = random.Random(4)
+    docs = []
+    for i in range(4_000):
+        text = sentence("aa", 40, rng)
+        if i % 5 > 2:
+            text = " ".join(rng.choice("#$*|") + w.upper() for w in text.split())
+        docs.append((i, text))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    model = qc.fit(docs, docs.where("doc_id % 5 = 0"))
+    assert abs(model.prior - 0.6) < 0.02
