@@ -263,11 +263,16 @@ def remaining_pairs(
     ).distinct()
 
 
+def has_own_ids(docs: DataFrame) -> bool:
+    """Whether every row has an id that no other row has."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    return rows == ids
+
+
 def one_text_each(docs: DataFrame) -> DataFrame:
     """doc_id and text; of the texts that share an id, the one that sorts first."""
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    rows = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
-    if rows[0] == rows[1]:
+    if has_own_ids(docs):
         return docs
     return stored(docs.groupBy("doc_id").agg(F.min("text").alias("text")), "single_texts")
 
@@ -315,6 +320,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near duplicates, and all others without a group."""
-    kept = stored(group_documents(docs).where("kept").select("doc_id"), "kept_documents")
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The first document of every group of near duplicates, and all others without a group.
+
+    If ids are missing or repeated, rows are numbered instead, so that only near
+    duplicates are left out.
+    """
+    if has_own_ids(docs):
+        kept = stored(group_documents(docs).where("kept").select("doc_id"), "kept_documents")
+        return docs.join(kept, "doc_id").select(*docs.columns)
+    number = F.monotonically_increasing_id().alias("doc_id")
+    rows = stored(docs.select(number, F.struct(*docs.columns).alias("row")), "numbered_documents")
+    groups = group_documents(rows.select("doc_id", F.col("row.text").alias("text")))
+    kept = stored(groups.where("kept").select("doc_id"), "kept_documents")
+    return rows.join(kept, "doc_id").select("row.*")

@@ -60,5 +60,14 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 7]
 
 
+def test_distinct_texts_stay_whatever_their_ids(spark):
+    text = " ".join(map(str, range(50)))
+    rows = [(5, text), (5, "another text"), (None, "no id"), (None, "no id either"), (6, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = nd.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row.text for row in kept.collect()) == sorted({text for _, text in rows})
+
+
 def test_empty_table(spark):
     assert nd.group_documents(spark.createDataFrame([], DOCUMENTS)).collect() == []
