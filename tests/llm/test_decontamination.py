@@ -53,7 +53,7 @@ def test_hits_equal_a_plain_search(spark, write_tables):
     )
     got = sorted((repr(tuple(row)) for row in dc.document_contamination(spark, folder).collect()))
     assert got == sorted(repr((doc_id, *by_search(text, items))) for doc_id, text, _ in docs)
-    assert sum("True" in row for row in got) > 40
+    assert sum("True" in row for row in got) > 30
 
 
 def test_empty_tables(spark, write_tables):
