@@ -10,9 +10,9 @@ kept oriented as (hi, lo) with hi > lo.
   lowest of them.
 
 Every step is a ``groupBy`` (partial aggregation, so a hub vertex costs one row
-per map partition) plus an equi-join against one row per vertex, which
-adaptive execution splits when a hub's partition is skewed.  No vertex's
-neighbours are ever collected into one row.
+per map partition) plus an equi-join against one row per vertex.  These rows have a
+shuffle of their own, so adaptive execution can split a hub's edges between tasks.
+No vertex's neighbours are ever collected into one row.
 
 The iteration stops when the edges form a star forest: every vertex has at
 most one smaller neighbour, and a vertex with a smaller neighbour has no larger
@@ -30,6 +30,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.joins import in_own_shuffle
 from ledgerlens.session import shared_dir
 from ledgerlens.sources import storage
 
@@ -50,34 +51,24 @@ def orient(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     )
 
 
-def _distinct_by_hi(edges: DataFrame) -> DataFrame:
-    """Distinct edges, hash-partitioned by ``hi`` so the next grouping on hi needs no shuffle."""
-    return edges.repartition("hi").dropDuplicates(["hi", "lo"])
+def lowest_neighbours(edges: DataFrame, vertex: str) -> DataFrame:
+    """The lowest smaller neighbour ``m`` of every vertex that has one."""
+    lowest = edges.groupBy(F.col("hi").alias(vertex)).agg(F.min("lo").alias("m"))
+    return in_own_shuffle(lowest, vertex)
 
 
 def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of each vertex to that vertex's minimum."""
-    lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    linked = edges.join(lowest.withColumnRenamed("hi", "lo"), "lo", "left").select(
-        "hi", F.coalesce("m", "lo").alias("lo")
-    )
-    return _distinct_by_hi(linked)
+    linked = edges.join(lowest_neighbours(edges, "lo"), "lo", "left")
+    return linked.select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
 def small_star(edges: DataFrame) -> DataFrame:
-    """Link each vertex and its smaller neighbours to the lowest of them.
-
-    Given edges partitioned by hi (as ``large_star`` leaves them), the grouping
-    and the join below reuse that partitioning.
-    """
-    lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    spokes = (
-        edges.join(lowest, "hi", "inner")
-        .where(F.col("lo") != F.col("m"))
-        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    )
-    centres = lowest.select("hi", F.col("m").alias("lo"))
-    return _distinct_by_hi(spokes.unionByName(centres))
+    """Link each vertex and its smaller neighbours to the lowest of them."""
+    linked = edges.join(lowest_neighbours(edges, "hi"), "hi")
+    # The lowest neighbour's own edge stays and links the vertex itself.
+    vertex = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+    return linked.select(vertex.alias("hi"), F.col("m").alias("lo")).distinct()
 
 
 def star_violations(edges: DataFrame) -> DataFrame:
@@ -172,6 +163,15 @@ def component_edges(
     return current
 
 
+def edges_between(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """The edges (src, dst) whose ends are both among the distinct vertices ``v`` of ``ids``."""
+    usable = edges.select("src", "dst")
+    for end in usable.columns:
+        known = in_own_shuffle(ids.select(F.col("v").cast("bigint").alias(end)), end)
+        usable = usable.join(known, end, "left_semi")
+    return usable
+
+
 def connected_components(
     vertices: DataFrame,
     edges: DataFrame,
@@ -185,11 +185,7 @@ def connected_components(
     usable edges are their own component.  Returns (id, component).
     """
     ids = vertices.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("v")).distinct()
-    usable = (
-        edges.select("src", "dst")
-        .join(ids.withColumnRenamed("v", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("v", "dst"), "dst", "left_semi")
-    )
+    usable = edges_between(edges, ids)
     stars = component_edges(usable, state_dir=state_dir, max_rounds=max_rounds)
     return label_vertices(ids, stars)
 

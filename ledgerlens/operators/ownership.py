@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import known_address
+from ledgerlens.functions.joins import in_own_shuffle
 from ledgerlens.model import SIDE_INPUT, SIDE_OUTPUT
 
 
@@ -200,10 +201,10 @@ def star_edges(members: DataFrame) -> DataFrame:
     """Link every member of a transaction to its lowest member: (src=low, dst).
 
     The lowest member is a grouped minimum (partial aggregation), joined back
-    with one row per transaction, so even a transaction holding a large share
-    of all members is split across tasks by the join.
+    with one row per transaction in a shuffle of its own, so even a transaction
+    holding a large share of all members is split between tasks.
     """
-    anchors = members.groupBy("tx_id").agg(F.min("addr_id").alias("anchor"))
+    anchors = in_own_shuffle(members.groupBy("tx_id").agg(F.min("addr_id").alias("anchor")), "tx_id")
     return (
         members.join(anchors, "tx_id", "inner")
         .where(F.col("addr_id") != F.col("anchor"))

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.joins import in_own_shuffle
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators.graph import component_edges
 from ledgerlens.operators.ownership import listed_members, star_edges
@@ -144,8 +145,8 @@ def merge_cluster_batch(
     users = mapping.select("addr_id", "user_id", F.lit(False).alias("is_new")).unionByName(
         new.select("addr_id", "user_id", F.lit(True).alias("is_new"))
     )
-    src_user = users.select(F.col("addr_id").alias("src"), F.col("user_id").alias("su"))
-    dst_user = users.select(F.col("addr_id").alias("dst"), F.col("user_id").alias("du"))
+    src_user = in_own_shuffle(users.select(F.col("addr_id").alias("src"), F.col("user_id").alias("su")), "src")
+    dst_user = in_own_shuffle(users.select(F.col("addr_id").alias("dst"), F.col("user_id").alias("du")), "dst")
     user_links = (
         links.join(src_user, "src")
         .join(dst_user, "dst")

@@ -2,8 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerlens.operators import flows as fl
+from ledgerlens.operators import graph as gr
 from ledgerlens.operators import ownership as ow
+from ledgerlens.operators import users as us
 from ledgerlens.plans.common import ledger
 
 
@@ -34,9 +39,9 @@ def test_edge_construction_has_no_python_and_no_global_window(spark, data_root):
     assert "SinglePartition" not in plan
 
 
-def test_hot_address_join_is_split_by_adaptive_execution(spark, data_root):
-    from ledgerlens.operators import users as us
-
+@pytest.fixture()
+def small_skew_limits(spark):
+    """Settings under which a test's few rows count as skewed; joins are never broadcast."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -46,18 +51,41 @@ def test_hot_address_join_is_split_by_adaptive_execution(spark, data_root):
         "spark.sql.shuffle.partitions": "64",
     }
     previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
             spark.conf.set(key, value)
-        folder = os.path.join(data_root, "sf0.01")
-        # Many map tasks, as on a cluster; the service address holds a tenth of all inputs.
-        inputs = spark.read.parquet(f"{folder}/tx_inputs.parquet").repartition(16)
-        mapping = spark.read.parquet(f"{folder}/addresses.parquet").selectExpr("addr_id", "addr_id AS user_id")
-        plan = executed(us.with_user(inputs, mapping))
-        assert "skew=true" in plan
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+
+
+def test_hot_address_join_is_split_by_adaptive_execution(spark, data_root, small_skew_limits):
+    folder = os.path.join(data_root, "sf0.01")
+    # Many map tasks, as on a cluster; the service address holds a tenth of all inputs.
+    inputs = spark.read.parquet(f"{folder}/tx_inputs.parquet").repartition(16)
+    mapping = spark.read.parquet(f"{folder}/addresses.parquet").selectExpr("addr_id", "addr_id AS user_id")
+    assert "skew=true" in executed(us.with_user(inputs, mapping))
+
+
+def test_edges_of_a_hub_are_split_between_tasks(spark, scratch, small_skew_limits):
+    """Four fifths of all edges meet one vertex, the lowest in one table and the highest in the other."""
+    n = 40_000
+
+    def stored(name: str, **columns):
+        spark.range(1, n, 1, 16).select(*[c.cast("bigint").alias(k) for k, c in columns.items()]).write.parquet(
+            f"{scratch}/{name}"
+        )
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    i = F.col("id")
+    low_hub = stored("low", hi=i, lo=F.when(i % 5 < 4, 0).otherwise(i - 1))
+    high_hub = stored("high", hi=F.when(i % 5 < 4, 2 * n).otherwise(i + n), lo=i)
+    members = stored("members", tx_id=F.when(i % 5 < 4, 1).otherwise(i), addr_id=i)
+    ids = spark.range(n).withColumnRenamed("id", "v").distinct()
+    edges = low_hub.withColumnsRenamed({"lo": "src", "hi": "dst"})
+    assert "skew=true" in executed(gr.large_star(low_hub))
+    assert "skew=true" in executed(gr.small_star(high_hub))
+    assert "skew=true" in executed(ow.star_edges(members))
+    assert "skew=true" in executed(gr.edges_between(edges, ids))
