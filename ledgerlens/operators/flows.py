@@ -158,8 +158,7 @@ def flow_pairs(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
     side 0 is spent (inputs), side 1 received (outputs); rows with a null
     address keep their own group so that totals over all rows stay exact.
     The rows are hash-partitioned by tx_id, which also satisfies later
-    groupings that start with tx_id, and the table is small enough to feed
-    every statistic of a report: one scan of each flow table, one shuffle.
+    groupings that start with tx_id.
     """
     spent = tx_inputs.select("tx_id", "addr_id", F.lit(SIDE_SPENT).alias("side"), "amount")
     received = tx_outputs.select("tx_id", "addr_id", F.lit(SIDE_RECEIVED).alias("side"), "amount")
@@ -176,14 +175,33 @@ def side_sum(side: int, column: str = "amount") -> Column:
     return sum_or_zero(F.when(F.col("side") == side, F.col(column)))
 
 
-def balances_from_pairs(pairs: DataFrame, key: str = "addr_id") -> DataFrame:
-    """received, spent and balance per non-null key from (key, side, amount) rows."""
-    totals = (
-        pairs.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(side_sum(SIDE_RECEIVED).alias("received"), side_sum(SIDE_SPENT).alias("spent"))
+def pair_totals(pairs: DataFrame) -> DataFrame:
+    """One row over ``flow_pairs``: pairs of either side, transactions with outputs, and output value.
+
+    The rows are partitioned by transaction, so counting per transaction first
+    needs no further shuffle.
+    """
+    known = F.col("addr_id").isNotNull()
+    per_tx = pairs.groupBy("tx_id").agg(
+        F.count(F.when(known & (F.col("side") == SIDE_SPENT), 1)).alias("n_in"),
+        F.count(F.when(known & (F.col("side") == SIDE_RECEIVED), 1)).alias("n_out"),
+        F.max("side").alias("side"),
+        side_sum(SIDE_RECEIVED).alias("value"),
+    )
+    return per_tx.agg(
+        sum_or_zero("n_in").alias("n_input_pairs"),
+        sum_or_zero("n_out").alias("n_output_pairs"),
+        F.count(F.when(F.col("side") == SIDE_RECEIVED, 1)).alias("n_tx_with_outputs"),
+        sum_or_zero("value").alias("total_output_value"),
+    )
+
+
+def wealth(balance_rows: DataFrame, key: str) -> DataFrame:
+    """One row: the sum of all balances and the richest key, lowest on ties."""
+    best = F.max(F.struct("balance", (-F.col(key)).alias("low"), key))
+    return balance_rows.agg(sum_or_zero("balance").alias("total_balance"), best.alias("best")).select(
+        "total_balance", F.col(f"best.{key}").alias("richest"), F.col("best.balance").alias("richest_balance")
     )
-    return totals.select(key, "received", "spent", (F.col("received") - F.col("spent")).alias("balance"))
 
 
 def address_tx_counts(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import sum_or_zero
 from ledgerlens.operators.blocks import block_intervals
 from ledgerlens.operators.flows import row_count
 
@@ -166,14 +167,74 @@ def orphan_transactions(tx_inputs: DataFrame, tx_outputs: DataFrame, tx_headers:
     return counts.join(tx_headers.select("tx_id"), "tx_id", "left_anti")
 
 
-def _copies_and_nulls(flows: DataFrame, key: list[str], dup_name: str, null_name: str) -> DataFrame:
-    """Rows beyond the first per key, and rows with a null address or amount, in one pass."""
-    is_null = (F.col("addr_id").isNull() | F.col("amount").isNull()).cast("bigint")
-    per_key = flows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.sum(is_null).alias("nulls"))
-    zero = F.lit(0).cast("bigint")
-    return per_key.agg(
-        F.coalesce(F.sum(F.col("n") - 1), zero).alias(dup_name),
-        F.coalesce(F.sum("nulls"), zero).alias(null_name),
+def _positions(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
+    """One row per distinct input or output: its copies and how many of them lack a value."""
+    sides = [
+        rows.select("tx_id", F.lit(is_input).alias("is_input"), F.col(seq).alias("seq"), "addr_id", "amount")
+        for rows, seq, is_input in ((tx_inputs, "input_seq", True), (tx_outputs, "output_seq", False))
+    ]
+    lacking = F.col("addr_id").isNull() | F.col("amount").isNull()
+    return (
+        sides[0]
+        .unionByName(sides[1])
+        .groupBy("tx_id", "is_input", "seq")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(lacking, 1)).alias("n_null"))
+    )
+
+
+def _defects_by_transaction(
+    tx_inputs: DataFrame, tx_outputs: DataFrame, tx_headers: DataFrame, tx_hashes: DataFrame, blocks: DataFrame
+) -> DataFrame:
+    """Repeated and incomplete rows, and what headers miss or misstate, in one pass over each table."""
+    is_input = F.col("is_input")
+    per_tx = (
+        _positions(tx_inputs, tx_outputs)
+        .groupBy("tx_id")
+        .agg(
+            F.count(F.when(is_input, 1)).alias("found_in"),
+            F.count(F.when(~is_input, 1)).alias("found_out"),
+            F.sum(F.when(is_input, F.col("n") - 1)).alias("dup_in"),
+            F.sum(F.when(~is_input, F.col("n") - 1)).alias("dup_out"),
+            F.sum(F.when(is_input, F.col("n_null"))).alias("null_in"),
+            F.sum(F.when(~is_input, F.col("n_null"))).alias("null_out"),
+        )
+    )
+    yes = F.lit(True)
+    headers = (
+        tx_headers.join(tx_hashes.select("tx_id").distinct().withColumn("has_hash", yes), "tx_id", "left")
+        .join(blocks.select("block_id").distinct().withColumn("has_block", yes), "block_id", "left")
+        .withColumn("headed", yes)
+    )
+    joined = headers.join(per_tx, "tx_id", "full")
+    zero, headed = F.lit(0).cast("bigint"), F.col("headed").isNotNull()
+    misstated = (F.col("n_inputs") != F.coalesce("found_in", zero)) | (
+        F.col("n_outputs") != F.coalesce("found_out", zero)
+    )
+    return joined.agg(
+        sum_or_zero("dup_in").alias("dup_input_rows"),
+        sum_or_zero("dup_out").alias("dup_output_rows"),
+        sum_or_zero("null_in").alias("null_input_rows"),
+        sum_or_zero("null_out").alias("null_output_rows"),
+        F.count(F.when(headed & misstated, 1)).alias("header_mismatches"),
+        F.count(F.when(~headed, 1)).alias("orphan_transactions"),
+        F.count(F.when(headed & F.col("has_hash").isNull(), 1)).alias("missing_hashes"),
+        F.count(F.when(headed & F.col("has_block").isNull(), 1)).alias("headers_without_block"),
+    )
+
+
+def _defects_by_outpoint(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
+    """Inputs that spend no stored output, and outputs spent more than once."""
+    outpoint = ["prev_tx_id", "prev_output_seq"]
+    spends = distinct_inputs(tx_inputs).select(*outpoint, F.lit(1).alias("spends"))
+    stored = _outpoints(tx_outputs).withColumn("spends", F.lit(0))
+    per_outpoint = (
+        spends.unionByName(stored)
+        .groupBy(*outpoint)
+        .agg(F.sum("spends").alias("n_spenders"), F.min("spends").alias("least"))
+    )
+    return per_outpoint.agg(
+        sum_or_zero(F.when(F.col("least") == 1, F.col("n_spenders"))).alias("dangling_inputs"),
+        F.count(F.when(F.col("n_spenders") >= 2, 1)).alias("double_spent_outputs"),
     )
 
 
@@ -184,35 +245,25 @@ def validate_ledger(
     tx_hashes: DataFrame,
     blocks: DataFrame,
 ) -> DataFrame:
-    """One row counting each kind of defect."""
-    parts = [
-        _copies_and_nulls(tx_inputs, INPUT_KEY, "dup_input_rows", "null_input_rows"),
-        _copies_and_nulls(tx_outputs, OUTPUT_KEY, "dup_output_rows", "null_output_rows"),
-        row_count(dangling_inputs(tx_inputs, tx_outputs), "dangling_inputs"),
-        row_count(double_spent_outputs(tx_inputs), "double_spent_outputs"),
-        row_count(header_count_mismatches(tx_headers, tx_inputs, tx_outputs), "header_mismatches"),
-        row_count(orphan_transactions(tx_inputs, tx_outputs, tx_headers), "orphan_transactions"),
-        row_count(tx_headers.join(tx_hashes.select("tx_id"), "tx_id", "left_anti"), "missing_hashes"),
-        row_count(
-            tx_headers.join(blocks.select("block_id"), "block_id", "left_anti"), "headers_without_block"
-        ),
-        row_count(block_intervals(blocks).where(F.col("is_late")), "late_blocks"),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.crossJoin(part)
-    return report.select(
-        "dup_input_rows",
-        "dup_output_rows",
-        "null_input_rows",
-        "null_output_rows",
-        "dangling_inputs",
-        "double_spent_outputs",
-        "header_mismatches",
-        "orphan_transactions",
-        "missing_hashes",
-        "headers_without_block",
-        "late_blocks",
+    """One row counting each kind of defect; each flow table is read twice."""
+    late = row_count(block_intervals(blocks).where(F.col("is_late")), "late_blocks")
+    return (
+        _defects_by_transaction(tx_inputs, tx_outputs, tx_headers, tx_hashes, blocks)
+        .crossJoin(_defects_by_outpoint(tx_inputs, tx_outputs))
+        .crossJoin(late)
+        .select(
+            "dup_input_rows",
+            "dup_output_rows",
+            "null_input_rows",
+            "null_output_rows",
+            "dangling_inputs",
+            "double_spent_outputs",
+            "header_mismatches",
+            "orphan_transactions",
+            "missing_hashes",
+            "headers_without_block",
+            "late_blocks",
+        )
     )
 
 

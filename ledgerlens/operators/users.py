@@ -130,15 +130,11 @@ def largest_payment_to_richest_user(
 
 
 def user_tx_sides(pairs: DataFrame, address_users: DataFrame) -> DataFrame:
-    """Per (tx_id, user_id, side): rows and amount, from ``flows.flow_pairs`` rows.
-
-    One join of the per-(transaction, address) aggregate with the mapping feeds
-    user balances, both pair tables and the largest payment.
-    """
+    """Amount per (tx_id, user_id, side), from ``flows.flow_pairs`` rows; no user where none is mapped."""
     return (
-        pairs.join(address_users, "addr_id", "inner")
+        pairs.join(address_users, "addr_id", "left")
         .groupBy("tx_id", "user_id", "side")
-        .agg(F.sum("n").alias("n"), sum_or_zero("amount").alias("amount"))
+        .agg(sum_or_zero("amount").alias("amount"))
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -127,68 +126,34 @@ ADDRESS_REPORT_SCHEMA = StructType(
 )
 
 
-def address_report_row(book, pairs: DataFrame | None = None) -> DataFrame:
+def address_report_row(book) -> DataFrame:
     """Richest address, balance total and average, pairs per address, output value.
 
-    Every figure comes from one per-(transaction, address, side) aggregate,
-    ``pairs`` (``flows.flow_pairs``), which a caller may persist so that each
-    flow table is scanned and shuffled once.
+    Each flow table is read twice, once summed by address and once counted by
+    transaction.  Nothing but one-row totals is kept between the two.
     """
-    pairs = pairs if pairs is not None else fl.flow_pairs(book.tx_inputs, book.tx_outputs)
-    balances = fl.balances_from_pairs(pairs, "addr_id")
-    n_addresses = fl.row_count(book.addresses, "n_addresses")
-    summary = fl.balance_summary(balances, n_addresses, "n_addresses")
-    known = F.col("addr_id").isNotNull()
-    counts = pairs.agg(
-        F.count(F.when(known & (F.col("side") == fl.SIDE_SPENT), 1)).alias("n_input_pairs"),
-        F.count(F.when(known & (F.col("side") == fl.SIDE_RECEIVED), 1)).alias("n_output_pairs"),
-        fl.side_sum(fl.SIDE_RECEIVED).alias("total_output_value"),
-    )
-    n_tx = (
-        pairs.where(F.col("side") == fl.SIDE_RECEIVED)
-        .select("tx_id")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("n_tx_with_outputs"))
-    )
-    richest = fl.richest(balances, "addr_id").select(
-        F.col("addr_id").alias("richest_addr_id"), F.col("balance").alias("richest_balance")
-    )
-    row = (
-        summary.crossJoin(counts)
-        .crossJoin(n_tx)
-        .select(
-            "*",
-            ratio("n_input_pairs", "n_addresses").alias("avg_input_txs"),
-            ratio("n_output_pairs", "n_addresses").alias("avg_output_txs"),
-        )
-        .join(richest, how="left")
-    )
-    return row.select([field.name for field in ADDRESS_REPORT_SCHEMA.fields])
-
-
-def store_address_report(book, path: str) -> None:
-    """Store the address report at ``path``, sharing one flow aggregate across its parts.
-
-    The aggregate is persisted only for the duration of the write.
-    """
-    pairs = fl.flow_pairs(book.tx_inputs, book.tx_outputs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_report(address_report_row(book, pairs), path)
-    finally:
-        pairs.unpersist()
+    wealth = fl.wealth(fl.address_balances(book.tx_inputs, book.tx_outputs), "addr_id")
+    totals = fl.pair_totals(fl.flow_pairs(book.tx_inputs, book.tx_outputs))
+    row = wealth.crossJoin(totals).crossJoin(fl.row_count(book.addresses, "n_addresses"))
+    return row.withColumnRenamed("richest", "richest_addr_id").select(
+        *[field.name for field in ADDRESS_REPORT_SCHEMA.fields if not field.name.startswith("avg_")],
+        ratio("total_balance", "n_addresses").alias("avg_balance"),
+        ratio("n_input_pairs", "n_addresses").alias("avg_input_txs"),
+        ratio("n_output_pairs", "n_addresses").alias("avg_output_txs"),
+    ).select([field.name for field in ADDRESS_REPORT_SCHEMA.fields])
 
 
 def address_report(spark: SparkSession, ledger_dir: str, output_path: str | None = None) -> DataFrame:
     """Compute the address report, store it as metric lines and read it back."""
     path = output_path or new_path(spark, "address_report")
-    store_address_report(ledger(spark, ledger_dir), path)
+    write_report(address_report_row(ledger(spark, ledger_dir)), path)
     return read_report(spark, path, ADDRESS_REPORT_SCHEMA)
 
 
 def write_report_lines(spark: SparkSession, ledger_dir: str, output_path: str | None = None) -> DataFrame:
     """Store the address report as metric lines and return the lines read back."""
     path = output_path or new_path(spark, "report")
-    store_address_report(ledger(spark, ledger_dir), path)
+    write_report(address_report_row(ledger(spark, ledger_dir)), path)
     return read_report_lines(spark, path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import blocks as bl
 from ledgerlens.operators import coins as co
@@ -94,8 +95,8 @@ def unspent_value_by_age(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def transaction_report_rows(book) -> DataFrame:
     """Ledger counts, ratios and coinbase count beside each most-inputs transaction.
 
-    The tied transactions are left-joined to the one-row statistics, so the
-    statistics row survives when no tied transaction has a hash.
+    The one-row statistics are sent to the tied transactions, however many there
+    are, and stand alone when no tied transaction has a hash.
     """
     counts = tr.ledger_counts(book.tx_headers, book.addresses, book.blocks)
     stats = (
@@ -103,7 +104,9 @@ def transaction_report_rows(book) -> DataFrame:
         .crossJoin(tr.coinbase_count(book.tx_headers))
     )
     tied = tr.max_input_transactions(book.tx_headers, book.tx_hashes)
-    rows = stats.join(tied, how="left")
+    some = tied.select(F.lit(True).alias("some")).limit(1)
+    alone = stats.join(some, how="left").where(F.col("some").isNull()).drop("some")
+    rows = tied.crossJoin(F.broadcast(stats)).unionByName(alone, allowMissingColumns=True)
     return rows.select(
         "tx_id",
         "block_id",

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ledgerlens.functions.columns import ratio
 from ledgerlens.operators import blocks as bl
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators import users as us
@@ -123,62 +121,53 @@ USER_REPORT_SCHEMA = StructType(
 )
 
 
-def user_report_row(
-    book, users: DataFrame, pairs: DataFrame | None = None, sides: DataFrame | None = None
-) -> DataFrame:
+def user_report_row(book, users: DataFrame) -> DataFrame:
     """All user statistics in one row; parts without an answer are null.
 
-    The flows are reduced per (transaction, address, side) (``pairs``) and
-    joined with the mapping once (``sides``); balances, pair counts and the
-    largest payment all derive from that one labelled table.
+    Each flow table is read twice: summed by address for the users' balances, then by
+    transaction and user for the pairs and for the largest payment to the richest user,
+    whom the first pass has found.  Only single rows pass from one job to the next.
     """
-    pairs = pairs if pairs is not None else fl.flow_pairs(book.tx_inputs, book.tx_outputs)
-    sides = sides if sides is not None else us.user_tx_sides(pairs, users)
-    balances = fl.balances_from_pairs(sides, "user_id")
-    n_users = us.user_count(users)
-    summary = fl.balance_summary(balances, n_users, "n_users")
-    counts = sides.agg(
-        F.count(F.when(F.col("side") == fl.SIDE_SPENT, 1)).alias("n_input_pairs"),
-        F.count(F.when(F.col("side") == fl.SIDE_RECEIVED, 1)).alias("n_output_pairs"),
-    )
-    total = pairs.agg(fl.side_sum(fl.SIDE_RECEIVED).alias("total_output_value"))
-    richest = fl.richest(balances, "user_id")
-    received = sides.where(F.col("side") == fl.SIDE_RECEIVED).select(
-        "tx_id", "user_id", F.col("amount").alias("received")
-    )
-    payment = us.largest_payment_to_richest_user(richest, received, book.tx_hashes).select(
-        F.col("tx_id").alias("largest_payment_tx_id"),
-        F.col("received").alias("largest_payment"),
-        F.col("tx_hash").alias("largest_payment_hash"),
-    )
+    balances = us.user_balances(book.tx_inputs, book.tx_outputs, users)
+    wealth = fl.wealth(balances, "user_id").crossJoin(us.user_count(users)).first()
+    sides = us.user_tx_sides(fl.flow_pairs(book.tx_inputs, book.tx_outputs), users)
+    activity = sides.agg(
+        F.count(F.when(F.col("user_id").isNotNull() & (F.col("side") == fl.SIDE_SPENT), 1)).alias("n_in"),
+        F.count(F.when(F.col("user_id").isNotNull() & (F.col("side") == fl.SIDE_RECEIVED), 1)).alias("n_out"),
+        fl.side_sum(fl.SIDE_RECEIVED).alias("value"),
+        F.max(
+            F.when(
+                (F.col("side") == fl.SIDE_RECEIVED) & (F.col("user_id") == F.lit(wealth.richest)),
+                F.struct("amount", (-F.col("tx_id")).alias("early"), "tx_id"),
+            )
+        ).alias("payment"),
+    ).first()
+    paid = activity.payment
+    known_hash = book.tx_hashes.where(F.col("tx_id") == F.lit(paid.tx_id)).first() if paid else None
+    n_users = wealth.n_users
+
+    def per_user(total: int) -> float | None:
+        return total / n_users if n_users else None
+
     row = (
-        summary.crossJoin(counts)
-        .crossJoin(total)
-        .select(
-            "*",
-            ratio("n_input_pairs", "n_users").alias("avg_input_txs"),
-            ratio("n_output_pairs", "n_users").alias("avg_output_txs"),
-        )
-        .join(
-            richest.select(
-                F.col("user_id").alias("richest_user_id"), F.col("balance").alias("richest_balance")
-            ),
-            how="left",
-        )
-        .join(payment, how="left")
+        n_users,
+        wealth.richest,
+        wealth.richest_balance,
+        wealth.total_balance,
+        per_user(wealth.total_balance),
+        activity.n_in,
+        activity.n_out,
+        per_user(activity.n_in),
+        per_user(activity.n_out),
+        activity.value,
+        *((paid.tx_id, paid.amount, known_hash.tx_hash) if known_hash else (None, None, None)),
     )
-    return row.select([field.name for field in USER_REPORT_SCHEMA.fields])
+    return users.sparkSession.createDataFrame([row], USER_REPORT_SCHEMA)
 
 
 def user_report(spark: SparkSession, ledger_dir: str, output_path: str | None = None) -> DataFrame:
     """Compute the user report over the stored mapping, store it, read it back."""
     book, users = _book_and_users(spark, ledger_dir)
     path = output_path or new_path(spark, "user_report")
-    pairs = fl.flow_pairs(book.tx_inputs, book.tx_outputs).persist(StorageLevel.MEMORY_AND_DISK)
-    sides = us.user_tx_sides(pairs, users).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_report(user_report_row(book, users, pairs, sides), path)
-    finally:
-        sides.unpersist()
-        pairs.unpersist()
+    write_report(user_report_row(book, users), path)
     return read_report(spark, path, USER_REPORT_SCHEMA)

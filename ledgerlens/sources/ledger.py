@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ledgerlens.model import (
     ADDRESS_USERS,
@@ -34,6 +34,28 @@ LedgerSource = str | Mapping[str, str | tuple[str, str]]
 NULL_MARKER = "\x00"
 
 
+# A text keeps to one line of an export: each line break, and this mark itself, is
+# written as the mark and a letter.  Exports without the mark are read as they are.
+LINE_MARK = "\x01"
+ONE_LINE = {"\n": "n", "\r": "r", LINE_MARK: "m"}
+
+
+def on_one_line(text: Column) -> Column:
+    """The text with its line breaks written out."""
+    written = text
+    for character, letter in reversed(ONE_LINE.items()):
+        written = F.replace(written, F.lit(character), F.lit(LINE_MARK + letter))
+    return F.when(text.rlike("[\n\r\x01]"), written).otherwise(text)
+
+
+def with_line_breaks(text: Column) -> Column:
+    """The text that ``on_one_line`` was given."""
+    read = text
+    for character, letter in ONE_LINE.items():
+        read = F.replace(read, F.lit(LINE_MARK + letter), F.lit(character))
+    return F.when(F.contains(text, F.lit(LINE_MARK)), read).otherwise(text)
+
+
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
@@ -46,9 +68,11 @@ def read_tsv(
     Timestamps use Spark's lenient default parsing: ISO text with a 'T' or a
     space, fractions up to microseconds, an optional zone (session zone else).
     """
-    return spark.read.csv(
+    rows = spark.read.csv(
         path, schema=schema, sep="\t", header=False, mode=mode, nullValue=NULL_MARKER
     )
+    texts = [field.name for field in schema.fields if isinstance(field.dataType, StringType)]
+    return rows.withColumns({name: with_line_breaks(F.col(name)) for name in texts}) if texts else rows
 
 
 def scan_table(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ledgerlens.sources.ledger import read_tsv
+from ledgerlens.sources.ledger import on_one_line, read_tsv
 
 REPORT_LINES = StructType(
     [StructField("metric", StringType(), True), StructField("value", StringType(), True)]
@@ -21,10 +21,13 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headerless tab-separated part files at a new path.
 
     Nulls are written as empty fields and read back as null; an empty text is
-    quoted and white space is kept, so texts come back as they were.  With
+    quoted, white space is kept and line breaks are written out, so texts come
+    back as they were and files can still be split between tasks.  With
     ``single_file`` the rows pass through one writer task so that the folder
     holds exactly one data file; use it only for outputs of bounded size.
     """
+    texts = [field.name for field in df.schema.fields if isinstance(field.dataType, StringType)]
+    df = df.withColumns({name: on_one_line(F.col(name)) for name in texts}) if texts else df
     out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").csv(
         path,

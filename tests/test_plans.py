@@ -5,10 +5,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import ledger_of
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators import graph as gr
 from ledgerlens.operators import ownership as ow
+from ledgerlens.operators import quality as qa
 from ledgerlens.operators import users as us
+from ledgerlens.plans import address_stats, transaction_stats
 from ledgerlens.plans.common import ledger
 
 
@@ -89,3 +92,25 @@ def test_edges_of_a_hub_are_split_between_tasks(spark, scratch, small_skew_limit
     assert "skew=true" in executed(gr.small_star(high_hub))
     assert "skew=true" in executed(ow.star_edges(members))
     assert "skew=true" in executed(gr.edges_between(edges, ids))
+
+
+def test_reports_read_each_flow_table_at_most_twice(spark, data_root):
+    book = ledger(spark, os.path.join(data_root, "sf0.001"))
+    report = address_stats.address_report_row(book)
+    checks = qa.validate_ledger(book.tx_inputs, book.tx_outputs, book.tx_headers, book.tx_hashes, book.blocks)
+    for frame in (report, checks):
+        plan = frame._jdf.queryExecution().sparkPlan().toString()
+        assert 1 <= plan.count("/tx_inputs.parquet") <= 2
+        assert 1 <= plan.count("/tx_outputs.parquet") <= 2
+        assert "InMemoryTableScan" not in plan
+
+
+def test_statistics_are_sent_to_the_tied_transactions(spark):
+    headers = [(tx, 1, 0, 1) for tx in range(50)]
+    book = ledger_of(spark, tx_headers=headers, tx_hashes=[(tx, f"{tx:064x}") for tx in range(50)])
+    rows = transaction_stats.transaction_report_rows(book)
+    assert rows.count() == 50
+    assert {row.n_transactions for row in rows.collect()} == {50}
+    # Without any hash the statistics stand alone.
+    alone = transaction_stats.transaction_report_rows(ledger_of(spark, tx_headers=headers)).collect()
+    assert [(row.tx_id, row.n_transactions) for row in alone] == [(None, 50)]

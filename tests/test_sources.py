@@ -130,3 +130,13 @@ def test_unreadable_records_do_not_count(spark, scratch):
     storage.write_record(spark, path, {"n": 2})
     storage.write_text(spark, f"{path}.99999999999999999999", "")
     assert storage.read_record(spark, path) == {"n": 2}
+
+
+def test_line_breaks_in_texts_survive_text_tables_and_reports(spark, scratch):
+    texts = ["a\nb", "\r\n", "\x01n", "\x01\n\x01", "back\\nslash", 'quo"te\n\t', " plain ", "", None]
+    rows = list(enumerate(texts))
+    frame = spark.createDataFrame(rows, "n long, text string").repartition(3)
+    assert bag(round_trip_tsv(frame, f"{scratch}/table").collect()) == bag(rows)
+    report = spark.createDataFrame([(1, "first\r\nsecond")], "n long, text string")
+    write_report(report, f"{scratch}/report")
+    assert read_report(spark, f"{scratch}/report", report.schema).collect() == report.collect()
