@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def in_own_shuffle(per_key: DataFrame, key: str) -> DataFrame:
-    """``per_key``, a table grouped by the 64-bit integer ``key``, ready for a join with skewed rows.
+    """``per_key``, a table grouped by ``key``, ready for a join with skewed rows.
 
     Adaptive execution splits a hot key between tasks only where both sides of the
     join come straight from a shuffle.  A grouped table is not shuffled again, since it
@@ -15,4 +15,4 @@ def in_own_shuffle(per_key: DataFrame, key: str) -> DataFrame:
     changes nothing but hides this, so the table, one row per key, gets a shuffle of
     its own.
     """
-    return per_key.withColumn(key, F.col(key).bitwiseXOR(F.lit(0).cast("bigint")))
+    return per_key.withColumn(key, F.greatest(key, key))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.joins import in_own_shuffle
 from ledgerlens.session import shared_dir
-from ledgerlens.sources import storage
+from ledgerlens.sources.rounds import RoundStore
 
 DEFAULT_MAX_ROUNDS = 100
 
@@ -83,41 +83,6 @@ def star_violations(edges: DataFrame) -> DataFrame:
     )
 
 
-class _RoundStore:
-    """Committed rounds of edges under one folder."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def _data(self, k: int) -> str:
-        return f"{self.folder}/round-{k:04d}"
-
-    def _marker(self, k: int) -> str:
-        return f"{self.folder}/round-{k:04d}.committed"
-
-    def last_committed(self) -> tuple[int, dict] | None:
-        names = storage.list_names(self.spark, self.folder)
-        rounds = {int(n[len("round-") : len("round-") + 4]) for n in names if ".committed." in n}
-        for k in sorted(rounds, reverse=True):
-            info = storage.read_record(self.spark, self._marker(k))
-            if info is not None:
-                return k, info
-        return None
-
-    def commit(self, k: int, edges: DataFrame, info: dict) -> DataFrame:
-        path = self._data(k)
-        if storage.exists(self.spark, path):
-            # A stopped run left uncommitted output for this round; write beside it.
-            path = f"{path}-{uuid.uuid4().hex[:8]}"
-        edges.write.parquet(path)
-        storage.write_record(self.spark, self._marker(k), dict(info, path=path))
-        return self.spark.read.parquet(path)
-
-    def read_committed(self, k: int, info: dict) -> DataFrame:
-        return self.spark.read.parquet(info.get("path", self._data(k)))
-
-
 def component_edges(
     edges: DataFrame,
     state_dir: str | None = None,
@@ -135,7 +100,7 @@ def component_edges(
     """
     spark = edges.sparkSession
     folder = state_dir or f"{shared_dir(spark)}/ledgerlens/components-{uuid.uuid4().hex}"
-    store = _RoundStore(spark, folder)
+    store = RoundStore(spark, folder)
     last = store.last_committed()
     fresh = last is None
     if fresh:
