@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from ledgerlens.functions.columns import utc_date
 from ledgerlens.model import TX_INPUTS, TX_OUTPUTS
 from ledgerlens.operators.blocks import tx_times
+from ledgerlens.operators.timelines import DAY_MICROS
 from ledgerlens.plans.common import ledger
 from ledgerlens.session import new_path
 from ledgerlens.sources import storage
@@ -171,6 +172,61 @@ def stream_unspent_outputs(
     )
 
 
+QUICK_SPENDS = StructType(
+    [
+        StructField("tx_id", LongType()),
+        StructField("output_seq", IntegerType()),
+        StructField("spending_tx_id", LongType()),
+        StructField("addr_id", LongType()),
+        StructField("amount", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("spent_at", TimestampType()),
+    ]
+)
+
+
+def stream_quick_spends(
+    spark: SparkSession,
+    outputs_path: str,
+    inputs_path: str,
+    tx_headers: DataFrame,
+    blocks: DataFrame,
+    work_dir: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Outputs spent within a day of their arrival, each reported once both rows have come.
+
+    Both streams keep all their distinct rows as state, without a watermark, so a row
+    may be late by any time and an input may come before its output.  The file sink
+    records finished micro-batches, so a restart reports nothing twice.
+    """
+    times = tx_times(tx_headers, blocks).select("tx_id", "block_time")
+    received = (
+        read_stream(spark, outputs_path, TX_OUTPUTS, max_files_per_trigger)
+        .dropDuplicates(["tx_id", "output_seq"])
+        .join(times.withColumnRenamed("block_time", "received_at"), "tx_id")
+    )
+    spends = (
+        read_stream(spark, inputs_path, TX_INPUTS, max_files_per_trigger)
+        .select("tx_id", "prev_tx_id", "prev_output_seq")
+        .dropDuplicates()
+        .join(times.withColumnRenamed("block_time", "spent_at"), "tx_id")
+        .withColumnRenamed("tx_id", "spending_tx_id")
+    )
+    waited = F.unix_micros("spent_at") - F.unix_micros("received_at")
+    same_output = (F.col("tx_id") == F.col("prev_tx_id")) & (F.col("output_seq") == F.col("prev_output_seq"))
+    pairs = received.join(spends, same_output & waited.between(0, DAY_MICROS)).select(*QUICK_SPENDS.names)
+    query = (
+        pairs.writeStream.format("parquet")
+        .option("path", f"{work_dir}/sink")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(QUICK_SPENDS).parquet(f"{work_dir}/sink")
+
+
 def streaming_address_balances(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return stream_address_balances(
         spark,
@@ -200,6 +256,26 @@ def streaming_unspent_outputs(spark: SparkSession, ledger_dir: str) -> DataFrame
     )
 
 
+def streaming_quick_spends(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    book = ledger(spark, ledger_dir)
+    return stream_quick_spends(
+        spark,
+        table_path(ledger_dir, "tx_outputs"),
+        table_path(ledger_dir, "tx_inputs"),
+        book.tx_headers,
+        book.blocks,
+        new_path(spark, "stream_quick_spends"),
+    )
+
+
+STREAMING_QUICK_SPENDS_SQL = """
+SELECT DISTINCT o.tx_id, o.output_seq, i.tx_id AS spending_tx_id, o.addr_id, o.amount,
+       ob.block_time AS received_at, ib.block_time AS spent_at
+FROM tx_outputs o JOIN tx_inputs i ON i.prev_tx_id = o.tx_id AND i.prev_output_seq = o.output_seq
+JOIN tx_headers oh ON oh.tx_id = o.tx_id JOIN blocks ob ON ob.block_id = oh.block_id
+JOIN tx_headers ih ON ih.tx_id = i.tx_id JOIN blocks ib ON ib.block_id = ih.block_id
+WHERE ib.block_time BETWEEN ob.block_time AND ob.block_time + INTERVAL 24 HOURS
+"""
 # DuckDB statement of the final result of the daily stream, used as a test oracle.
 STREAMING_DAILY_ACTIVITY_SQL = """
 SELECT CAST(b.block_time AS DATE) AS day, count(DISTINCT o.tx_id) AS n_transactions,

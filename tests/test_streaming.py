@@ -48,3 +48,21 @@ def test_stream_daily_activity(spark, data_root, scratch, duck):
         spark, outs, book.tx_headers, book.blocks, os.path.join(scratch, "daily"), max_files_per_trigger=1
     )
     assert bag(result.collect()) == bag(duck(folder).execute(ls.STREAMING_DAILY_ACTIVITY_SQL).fetchall())
+
+
+def test_quick_spends_are_reported_once_whatever_comes_first(spark, data_root, scratch, duck):
+    folder = os.path.join(data_root, "odd")
+    ins, outs, work = (os.path.join(scratch, name) for name in ("ins", "outs", "work"))
+    book = ledger(spark, folder)
+
+    def run():
+        return ls.stream_quick_spends(spark, outs, ins, book.tx_headers, book.blocks, work, max_files_per_trigger=1)
+
+    # All inputs are there before the last outputs.
+    split_table(f"{folder}/tx_inputs.parquet", ins, 2)
+    split_table(f"{folder}/tx_outputs.parquet", outs, 4, last=2)
+    early = run().count()
+    split_table(f"{folder}/tx_outputs.parquet", outs, 4, first=2)
+    found = bag(run().collect())
+    assert 0 < early < len(found)
+    assert found == bag(duck(folder).execute(ls.STREAMING_QUICK_SPENDS_SQL).fetchall())
