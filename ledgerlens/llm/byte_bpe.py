@@ -19,8 +19,9 @@ A null text has null ids; an empty one has none.
 from __future__ import annotations
 
 import base64
+import hashlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -138,24 +139,33 @@ class BytePairEncoder:
         )
 
 
-def encode(
-    spark: SparkSession, path: str, text: str = "text", pattern: str = SPLIT_PATTERN
-) -> Column:
-    """The token ids (array of int) of the text column, by the rank file at ``path``."""
+def share_encoder(spark: SparkSession, path: str) -> Callable[[], BytePairEncoder]:
+    """A function for tasks that returns their worker's encoder, built once per worker."""
     encoder = BytePairEncoder(read_ranks(path))
     # Workers keep a broadcast value between tasks, and with it their encoder.
     shared = spark.sparkContext.broadcast({"vocabulary": (encoder.ranks, encoder.reachable)})
 
-    @pandas_udf(ArrayType(IntegerType()))
-    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def of_worker() -> BytePairEncoder:
         kept = shared.value
         if "encoder" not in kept:
             kept["encoder"] = BytePairEncoder(*kept["vocabulary"])
-        split = regex.compile(pattern)
+        return kept["encoder"]
+
+    return of_worker
+
+
+def encode(
+    spark: SparkSession, path: str, text: str = "text", pattern: str = SPLIT_PATTERN
+) -> Column:
+    """The token ids (array of int) of the text column, by the rank file at ``path``."""
+    worker_encoder = share_encoder(spark, path)
+
+    @pandas_udf(ArrayType(IntegerType()))
+    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder, split = worker_encoder(), regex.compile(pattern)
         for batch in texts:
             yield pd.Series(
-                [None if t is None else kept["encoder"].encode(t, split) for t in batch],
-                dtype=object,
+                [None if t is None else encoder.encode(t, split) for t in batch], dtype=object
             )
 
     return encoded(text)
@@ -177,19 +187,36 @@ def decode(spark: SparkSession, path: str, ids: str = "ids") -> Column:
     return decoded(ids)
 
 
+def round_trip(docs: DataFrame, path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encode every text, decode its ids again, and keep their number and digests of both.
+
+    Ids and bytes never leave the task's one Python worker.  Null texts count as empty;
+    every row of ``docs`` keeps its own result, and other columns are ignored.
+    """
+    worker_encoder = share_encoder(docs.sparkSession, path)
+
+    def read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, split = worker_encoder(), regex.compile(pattern)
+        token = {rank: token for token, rank in encoder.ranks.items()}.__getitem__
+        number = {rank: str(rank) for rank in encoder.ranks.values()}.__getitem__
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                ids = encoder.encode(text, split).tolist()
+                listed, decoded = ",".join(map(number, ids)), b"".join(map(token, ids))
+                digests = [hashlib.sha256(data).hexdigest() for data in (listed.encode(), decoded)]
+                rows.append((len(ids), *digests))
+            found = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            yield found.assign(doc_id=batch["doc_id"].array)
+
+    given = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return given.mapInPandas(
+        read_back, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
+
+
 def document_token_ids(
     spark: SparkSession, folder: str, tokenizers: str | None = None
 ) -> DataFrame:
     """Encode and decode all of ``documents``; ids and decoded bytes as digests."""
-    path = f"{tokenizers or tokenizer_dir()}/{RANKS_FILE}"
-    docs = table(spark, folder, "documents").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text")
-    )
-    encoded = docs.select("doc_id", encode(spark, path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(spark, path).alias("bytes"))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
-    )
+    return round_trip(table(spark, folder, "documents"), f"{tokenizers or tokenizer_dir()}/{RANKS_FILE}")

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -55,6 +56,25 @@ def test_byte_tokens_decode_to_the_text(spark):
         assert row.bytes == (None if row.text is None else row.text.encode())
 
 
+def test_digests_of_whole_documents_equal_the_library(spark, write_tables):
+    path = os.path.join(tokenizer_dir(), bb.RANKS_FILE)
+    library = tiktoken.Encoding(
+        "own", pat_str=bb.SPLIT_PATTERN, mergeable_ranks=bb.read_ranks(path), special_tokens={}
+    )
+    texts = [*ODD_TEXTS, None, ODD_TEXTS[3], "many words " * 20_000]
+    rows = [(i % 13, text, "x") for i, text in enumerate(texts)]
+    folder = write_tables(documents=(rows, "doc_id long, text string, n_tokens string"))
+
+    def expected(doc_id: int, text: str | None) -> tuple:
+        ids = library.encode_ordinary(text or "")
+        listed = ",".join(map(str, ids))
+        return doc_id, len(ids), sha256(listed.encode()).hexdigest(), sha256((text or "").encode()).hexdigest()
+
+    found = bb.document_token_ids(spark, folder).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    assert sorted(map(tuple, found.collect())) == sorted(expected(doc_id, text) for doc_id, text, _ in rows)
+    assert bb.round_trip(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+
+
 def test_word_tokens_equal_the_tokenizer():
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir(), tp.TOKENIZER_FILE))
     tokenizer.encode_special_tokens = True
