@@ -6,8 +6,10 @@ labelled toxic texts contain it than labelled clean ones, and a logistic
 regression on the scaled features gives the score.  An insult therefore weighs
 the same in a short remark and in a long article.
 
-The classifier is fitted on at most about ``MAX_LABELLED`` labelled texts, picked
-by a hash of their ids; rows with a null text or label teach nothing.  Null and
+Spark counts how many toxic and clean texts hold each n-gram.  Only those that tell the
+two apart count further, so little of the labelled texts reaches the driver, which fits
+the regression.  At most about ``MAX_LABELLED`` labelled texts are used, picked by a hash
+of their ids; rows with a null text or label teach nothing.  Null and
 empty texts have no features and get the score of the intercept alone.  Without
 labels of both kinds every score is 0.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, DoubleType
 
-from ledgerlens.llm.common import is_held_out, sample_by_hash, table
+from ledgerlens.llm.common import is_held_out, sample_by_hash, stored, table
 from ledgerlens.llm.ngrams import hashed_ngrams
 
 NGRAM = 5
@@ -63,18 +65,20 @@ class ToxicityModel:
         return float(1.0 / (1.0 + np.exp(-np.clip(margin, -50, 50))))
 
 
-def fit_features(features: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
-    """Fit on the n-grams of each text and its 0/1 label."""
-    size = 1 << BITS
-    if len(toxic) == 0 or toxic.min() == toxic.max():
-        return ToxicityModel(np.zeros(size, np.float32), -50.0)
-    found = np.full((2, size), SMOOTHING)
-    for text, label in zip(features, toxic, strict=True):
-        found[label, text] += 1
-    texts = np.bincount(toxic, minlength=2) + SMOOTHING
+def naive_bayes_ratios(found: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's log-count ratio, and whether it is significant.
+
+    ``found`` counts the clean and the toxic texts (first axis) that hold each bucket,
+    ``texts`` all clean and all toxic ones.
+    """
+    found, texts = found + SMOOTHING, texts + SMOOTHING
     ratio = np.log(found[1] / texts[1]) - np.log(found[0] / texts[0])
-    told = np.abs(ratio) >= SIGNIFICANT * np.sqrt(1 / found[0] + 1 / found[1])
-    features = [text[told[text]] for text in features]
+    return ratio, np.abs(ratio) >= SIGNIFICANT * np.sqrt(1 / found[0] + 1 / found[1])
+
+
+def fit_features(features: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray) -> ToxicityModel:
+    """Fit on the significant buckets of each text, its 0/1 label and all buckets' ratios."""
+    size = len(ratio)
     row = np.repeat(np.arange(len(features)), [len(text) for text in features])
     bucket = np.concatenate(features)
 
@@ -95,26 +99,48 @@ def fit_features(features: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel
     return ToxicityModel((weight * ratio).astype(np.float32), float(bias))
 
 
-@pandas_udf(BinaryType())
-def _contained(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The n-grams of each text as packed 32-bit integers, which reach the driver at four bytes each."""
-    for batch in texts:
-        yield pd.Series([contained_ngrams(t).tobytes() for t in batch], dtype=object)
+def _count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many clean and toxic texts of a task hold each bucket."""
+    found = np.zeros((2, 1 << BITS), np.int64)
+    for batch in batches:
+        for toxic, text in zip(batch["toxic"], batch["text"], strict=True):
+            found[int(toxic), contained_ngrams(text)] += 1
+    held = np.flatnonzero(found.any(axis=0))
+    yield pd.DataFrame({"bucket": held, "clean": found[0, held], "toxic": found[1, held]})
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labelled ones of ``docs``; ``labels`` holds doc_id and toxic (0 or 1)."""
+    spark = docs.sparkSession
     known = sample_by_hash(
         labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id", MAX_LABELLED
     )
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    rows = (
-        texts.join(known, "doc_id")
-        .select("toxic", _contained("text").alias("ngrams"))
-        .toPandas()
-    )
+    labelled = stored(texts.join(known, "doc_id").select("toxic", "text"), "labelled_texts")
+    size = 1 << BITS
+    n_texts = np.zeros(2)
+    for toxic, n in labelled.groupBy("toxic").count().collect():
+        n_texts[int(toxic)] = n
+    if not n_texts.all():
+        return ToxicityModel(np.zeros(size, np.float32), -50.0)
+
+    counted = labelled.mapInPandas(_count_texts, "bucket int, clean long, toxic long")
+    sums = counted.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    found = np.zeros((2, size))
+    found[:, sums["bucket"]] = sums[["clean", "toxic"]].to_numpy().T
+    ratio, told = naive_bayes_ratios(found, n_texts)
+    shared = spark.sparkContext.broadcast(told)
+
+    @pandas_udf(BinaryType())
+    def significant(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        """The significant n-grams of each text as packed 32-bit integers."""
+        for batch in texts:
+            held = map(contained_ngrams, batch)
+            yield pd.Series([text[shared.value[text]].tobytes() for text in held], dtype=object)
+
+    rows = labelled.select("toxic", significant("text").alias("ngrams")).toPandas()
     features = [np.frombuffer(packed, np.int32) for packed in rows["ngrams"]]
-    return fit_features(features, rows["toxic"].to_numpy(np.int64))
+    return fit_features(features, rows["toxic"].to_numpy(np.int64), ratio)
 
 
 def score(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
