@@ -33,29 +33,44 @@ class RoundStore:
 
     def last_committed(self) -> tuple[int, dict] | None:
         for k in reversed(self._committed_rounds()):
-            info = storage.read_record(self.spark, self._marker(k))
+            info = self.info(k)
             if info is not None:
                 return k, info
         return None
 
-    def commit(self, k: int, rows: DataFrame, info: dict) -> DataFrame:
+    def commit(
+        self,
+        k: int,
+        rows: DataFrame,
+        info: dict | Callable[[DataFrame], dict],
+        partition_by: str | None = None,
+    ) -> DataFrame:
+        """Store a round and its record; ``info`` may be computed from the stored rows."""
         path = self._data(k)
         if storage.exists(self.spark, path):
             # A stopped run left uncommitted output for this round; write beside it.
             path = f"{path}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(path)
-        storage.write_record(self.spark, self._marker(k), dict(info, path=path))
-        return self.spark.read.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
+        stored = self.spark.read.parquet(path)
+        record = info(stored) if callable(info) else info
+        storage.write_record(self.spark, self._marker(k), dict(record, path=path))
+        return stored
+
+    def info(self, k: int) -> dict | None:
+        """The record of round ``k``, if it was committed."""
+        return storage.read_record(self.spark, self._marker(k))
 
     def read_committed(self, k: int, info: dict) -> DataFrame:
         return self.spark.read.parquet(info.get("path", self._data(k)))
 
     def read_all(self) -> DataFrame:
         """The rows of all committed rounds together."""
-        infos = [(k, storage.read_record(self.spark, self._marker(k))) for k in self._committed_rounds()]
+        infos = [(k, self.info(k)) for k in self._committed_rounds()]
         return self.spark.read.parquet(*[info.get("path", self._data(k)) for k, info in infos])
 
-    def step(self, k: int, make: Callable[[], DataFrame]) -> DataFrame:
+    def step(self, k: int, make: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """Round ``k``: read if it was committed, else made and committed now."""
-        info = storage.read_record(self.spark, self._marker(k))
-        return self.read_committed(k, info) if info is not None else self.commit(k, make(), {"round": k})
+        info = self.info(k)
+        if info is not None:
+            return self.read_committed(k, info)
+        return self.commit(k, make(), {"round": k}, partition_by)
