@@ -10,6 +10,7 @@ from ledgerlens.operators import merges as me
 from ledgerlens.operators import network as nw
 from ledgerlens.operators import tracing as tc
 from ledgerlens.plans import clustering, network_jobs, user_stats
+from ledgerlens.plans.common import ledger
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -37,6 +38,34 @@ def test_traces_cross_cycles_and_go_on_after_a_stop(spark, scratch):
     assert tc.trace_funds(book.tx_inputs, book.tx_outputs, 8, f"{scratch}/none").count() == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_traced_value_equals_mixing_in_order(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    book = ledger(spark, folder)
+    spent, inputs = set(), {}
+    for tx, _, prev, seq, address, amount in set(map(tuple, book.tx_inputs.collect())):
+        spent.add((prev, seq))
+        inputs.setdefault(tx, []).append((prev, address, max(amount or 0, 0)))
+    share: dict[int, float] = {}
+    for tx in sorted(inputs):
+        total = sum(amount for *_, amount in inputs[tx])
+        traced = sum(
+            amount * (1 if address == 1 else share.get(prev, 0) if prev < tx else 0)
+            for prev, address, amount in inputs[tx]
+        )
+        share[tx] = traced / total if total else 0
+    held: dict[int, list] = {}
+    for tx, seq, address, amount in set(map(tuple, book.tx_outputs.collect())):
+        if (tx, seq) not in spent and address is not None:
+            entry = held.setdefault(address, [0, 0])
+            entry[0] += max(amount or 0, 0)
+            entry[1] += max(amount or 0, 0) * share.get(tx, 0)
+    found = {row.addr_id: row[1:] for row in network_jobs.traced_value(spark, folder).collect()}
+    assert all(address in found for address, (_, traced) in held.items() if traced > 2)
+    for address, (unspent, traced) in found.items():
+        assert unspent == held[address][0] and traced == pytest.approx(held[address][1], rel=1e-9, abs=1)
+
+
 def merged_in_order(members: list[tuple[int, int]]) -> list[tuple]:
     user, rows = {address: {address} for _, address in members}, []
     for tx in sorted({tx for tx, _ in members}):
