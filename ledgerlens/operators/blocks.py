@@ -102,14 +102,9 @@ def daily_activity(
         .groupBy("day")
         .agg(sum_or_zero("output_value").alias("output_value"))
     )
-    pairs = (
-        tx_inputs.select("tx_id", "addr_id")
-        .unionByName(tx_outputs.select("tx_id", "addr_id"))
-        .where(F.col("addr_id").isNotNull())
-        .distinct()
-    )
     active = (
-        pairs.join(tx_day, "tx_id", "inner")
+        flow_pairs(tx_inputs, tx_outputs)
+        .join(tx_day, "tx_id", "inner")
         .select("day", "addr_id")
         .distinct()
         .groupBy("day")
@@ -131,7 +126,8 @@ def daily_activity(
     )
 
 
-def _flow_pairs(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
+def flow_pairs(tx_inputs: DataFrame, tx_outputs: DataFrame) -> DataFrame:
+    """The distinct pairs of a transaction and an address that it spends from or pays."""
     return (
         tx_inputs.select("tx_id", "addr_id")
         .unionByName(tx_outputs.select("tx_id", "addr_id"))
@@ -145,7 +141,7 @@ def address_first_last_seen(
 ) -> DataFrame:
     """Earliest and latest block time of each address's flows, and its block count."""
     per_block = (
-        _flow_pairs(tx_inputs, tx_outputs)
+        flow_pairs(tx_inputs, tx_outputs)
         .join(tx_times(tx_headers, blocks), "tx_id", "inner")
         .groupBy("addr_id", "block_id")
         .agg(F.min("block_time").alias("t"))
@@ -170,7 +166,7 @@ def first_last_seen_by(
     the join sees each address once per block.
     """
     per_block = (
-        _flow_pairs(tx_inputs, tx_outputs)
+        flow_pairs(tx_inputs, tx_outputs)
         .join(tx_times(tx_headers, blocks), "tx_id", "inner")
         .groupBy("addr_id", "block_id")
         .agg(F.min("block_time").alias("t"))

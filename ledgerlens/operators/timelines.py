@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import sum_or_zero, utc_date
-from ledgerlens.operators.blocks import tx_times
+from ledgerlens.operators.blocks import flow_pairs, tx_times
 
 DAY_MICROS = 86_400_000_000
 SESSION_GAP_DAYS = 30
@@ -105,11 +105,9 @@ def daily_address_sketches(
     tx_inputs: DataFrame, tx_outputs: DataFrame, tx_headers: DataFrame, blocks: DataFrame
 ) -> DataFrame:
     """Per day with activity, a sketch of its addresses; sketches of any days can be united."""
-    flows = tx_inputs.select("tx_id", "addr_id").unionByName(tx_outputs.select("tx_id", "addr_id"))
     days = tx_times(tx_headers, blocks).select("tx_id", utc_date("block_time").alias("day"))
     return (
-        flows.where(F.col("addr_id").isNotNull())
-        .distinct()
+        flow_pairs(tx_inputs, tx_outputs)
         .join(days, "tx_id")
         .groupBy("day")
         .agg(F.hll_sketch_agg("addr_id", F.lit(SKETCH_BITS)).alias("addresses"))

@@ -1,7 +1,8 @@
 """Edge-construction and clustering jobs.
 
-``ownership_edge_build`` stores the three intermediate tables of the edge
-construction (single-output transactions, members, edges) as TSV at new paths.
+``ownership_edge_build`` stores the three tables of the edge construction at new
+paths: single-output transactions and members as Parquet, from which the work goes on,
+and the edges as text.
 ``cluster_addresses`` links listed addresses by both heuristics, labels them
 with connected components and stores the mapping.
 """
@@ -17,6 +18,7 @@ from ledgerlens.operators import ownership as ow
 from ledgerlens.operators import users as us
 from ledgerlens.plans.common import input_key, ledger, run_clustering, stored_address_users
 from ledgerlens.session import new_path, shared_dir
+from ledgerlens.sources import storage
 from ledgerlens.sources.ledger import read_tsv, scan_address_users, scan_edges
 from ledgerlens.sources.tsv import write_tsv
 
@@ -53,12 +55,10 @@ def write_edge_build(spark: SparkSession, ledger_dir: str, output_dir: str | Non
     book = ledger(spark, ledger_dir)
     root = output_dir or new_path(spark, "edge_build")
     singles = ow.single_output_transactions(book.tx_outputs)
-    write_tsv(singles, f"{root}/single_outputs")
-    stored_singles = read_tsv(spark, f"{root}/single_outputs", singles.schema)
-    members = ow.control_members(book.tx_inputs, stored_singles)
-    write_tsv(members, f"{root}/members")
-    stored_members = read_tsv(spark, f"{root}/members", members.schema)
-    edges = ow.edge_set(ow.known_members(stored_members))
+    singles.write.parquet(f"{root}/single_outputs")
+    members = ow.control_members(book.tx_inputs, spark.read.parquet(f"{root}/single_outputs"))
+    members.write.parquet(f"{root}/members")
+    edges = ow.edge_set(ow.known_members(spark.read.parquet(f"{root}/members")))
     write_tsv(edges, f"{root}/edges")
     return f"{root}/edges"
 
@@ -83,11 +83,18 @@ def scan_address_users_job(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Components over the listed addresses and the stored ownership edge list."""
+    """Components over the listed addresses and the stored ownership edge list.
+
+    The edge list is built once for the same input files; so are finished rounds.
+    """
     book = ledger(spark, ledger_dir)
-    edges = scan_edges(spark, write_edge_build(spark, ledger_dir))
     key = input_key(spark, ledger_dir, ("addresses", "tx_inputs", "tx_outputs"))
     state = f"{shared_dir(spark)}/ledgerlens/components/{key}"
+    built = storage.read_record(spark, f"{state}/edges")
+    if built is None:
+        built = {"path": write_edge_build(spark, ledger_dir)}
+        storage.write_record(spark, f"{state}/edges", built)
+    edges = scan_edges(spark, built["path"])
     vertices = book.addresses.select(F.col("addr_id").alias("id"))
     return gr.connected_components(vertices, edges, state_dir=state)
 

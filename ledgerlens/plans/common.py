@@ -28,8 +28,15 @@ def ledger(spark: SparkSession, ledger_dir: LedgerSource) -> Ledger:
     return load_ledger(spark, ledger_dir)
 
 
+# Part of every key of stored results.  Raise it when a job's results change, so that
+# none are taken over from older code.
+RESULTS_VERSION = 2
+
+
 def input_key(spark: SparkSession, ledger_dir: LedgerSource, tables: tuple[str, ...]) -> str:
-    return storage.fingerprint(spark, [table_path(ledger_dir, name) for name in tables])
+    """The key under which results that depend on these input files are stored."""
+    files = storage.fingerprint(spark, [table_path(ledger_dir, name) for name in tables])
+    return f"v{RESULTS_VERSION}-{files}"
 
 
 def _cluster_home(spark: SparkSession, ledger_dir: str) -> str:
