@@ -16,7 +16,7 @@ def test_statistics_need_no_package_on_workers(scratch):
         sys.path.insert(0, {str(ROOT)!r})
         from ledgerlens import build_session
         from ledgerlens.model import TX_OUTPUTS
-        from ledgerlens.operators import distribution as di, sketches as sk
+        from ledgerlens.operators import distribution as di, merges as me, sketches as sk
         spark = build_session("local[2]", shuffle_partitions=2, conf={{"spark.ui.showConsoleProgress": "false"}})
         spark.sparkContext.setLogLevel("ERROR")
         rows = [(i, 0, 1 if i % 3 else i, 10) for i in range(300)]
@@ -24,7 +24,9 @@ def test_statistics_need_no_package_on_workers(scratch):
         top = {{r.addr_id for r in sk.approx_top_receivers(outputs).collect()}}
         balances = spark.createDataFrame([(i, i) for i in range(1, 50)], "addr_id bigint, balance bigint")
         row = di.balance_concentration(balances).first()
-        print("RESULT", sorted(top)[:1], row.n_positive)
+        members = spark.createDataFrame([(1, 5), (1, 6), (2, 7), (2, 6)], "tx_id bigint, addr_id bigint")
+        merges = sorted(map(tuple, me.user_merges(members, {scratch!r} + "/merges").collect()))
+        print("RESULT", sorted(top)[:1], row.n_positive, merges)
         spark.stop()
         """
     )
@@ -32,4 +34,4 @@ def test_statistics_need_no_package_on_workers(scratch):
     done = subprocess.run(
         [sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=600
     )
-    assert "RESULT [1] 49" in done.stdout, done.stderr[-2000:]
+    assert "RESULT [1] 49 [(1, 2, 1, 2), (2, 2, 2, 3)]" in done.stdout, done.stderr[-2000:]
