@@ -194,8 +194,11 @@ def concentrate(docs: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def pooled(docs: DataFrame) -> DataFrame:
-    """Add ``pool``: the (language, source) group, or the language for a small group."""
-    group = F.to_json(F.struct("lang", "source"))
+    """Add ``pool``: the (language, source) group, or the language for a small group.
+
+    A missing source is a source of its own.
+    """
+    group = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
     docs = docs.withColumn("group", group)
     sizes = docs.where(~F.col("base_failed")).groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     language = F.to_json(F.struct("lang"))

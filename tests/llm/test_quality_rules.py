@@ -51,5 +51,14 @@ def test_outliers_are_rejected_and_ordinary_texts_stay(spark):
     assert {i for i, row in found.items() if not row.kept} == {*range(1_000, 1_020), 2_000, 2_001}
 
 
+def test_documents_without_a_source_have_their_own_pool(spark, monkeypatch):
+    monkeypatch.setattr(qr, "MIN_GROUP", 3)
+    rows = [("aa", None)] * 3 + [("aa", "small"), ("aa", "tiny"), (None, None)]
+    docs = spark.createDataFrame([(*row, False) for row in rows], "lang string, source string, base_failed boolean")
+    pools = {(row.lang, row.source): row.pool for row in qr.pooled(docs).collect()}
+    assert pools["aa", "small"] == pools["aa", "tiny"]
+    assert len({pools["aa", None], pools["aa", "small"], pools[None, None]}) == 3
+
+
 def test_empty_table(spark):
     assert qr.judge_documents(spark.createDataFrame([], DOCUMENTS)).collect() == []
