@@ -51,10 +51,7 @@ def test_many_copies_leave_room_for_nearer_vectors():
     matrix = np.concatenate([np.repeat(copied, 1_365, axis=0), queries, nearer, others])
     ids, pivots = np.arange(len(matrix)), others[: pi.PIVOTS]
     asked = slice(1_365, 1_425)
-    places = pi.places_of_pivots(matrix, pivots)
-    found = pi.search_block(
-        (ids[asked], queries, places[:, asked]), (ids, matrix, places), k=10
-    )
+    found = pi.Block.build(ids, matrix, pivots).search(pi.Queries.build(ids[asked], queries, pivots), k=10)
     vectors = dict(enumerate(matrix))
     hits = 0
     for query, answer in zip(ids[asked], found, strict=True):
@@ -62,6 +59,25 @@ def test_many_copies_leave_room_for_nearer_vectors():
     assert hits >= 0.95 * 600
 
 
+def test_a_search_reads_a_small_part_of_the_places():
+    random = np.random.default_rng(4)
+    matrix = random.normal(size=(4_096, 24))
+    pivots = matrix[: pi.PIVOTS]
+    block = pi.Block.build(np.arange(len(matrix)), matrix, pivots)
+    asked = pi.Queries.build(np.arange(20), matrix[:20], pivots)
+    read = np.diff(block.starts)[asked.pivots].sum(axis=1)
+    assert read.mean() < len(matrix) * pi.PIVOTS / 16
+    for i, own in enumerate(asked.pivots):
+        place = dict(zip(own.tolist(), range(pi.READ), strict=True))
+        footrule = []
+        for row in pi.nearest_pivots(matrix, pivots, pi.POSTED).tolist():
+            theirs = {pivot: n for n, pivot in enumerate(row)}
+            either = place.keys() | theirs.keys()
+            footrule.append(sum(abs(place.get(p, pi.READ) - theirs.get(p, pi.READ)) for p in either))
+        expected = np.argsort(footrule, kind="stable")[:100]
+        assert block.candidates(own, 100).tolist() == expected.tolist(), i
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 2.0], 0.0), (1, [1.0, 3.0], 0.0)], VECTORS)
     found = pi.nearest(frame, frame.where("vec_id = 0"), k=10).collect()
