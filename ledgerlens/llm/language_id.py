@@ -2,17 +2,19 @@
 
 Trigram counts per language are summed over all documents that may be learnt
 from.  The resulting log-probability matrix, whose size is set by the number of
-buckets and languages and not by the documents, is broadcast; texts are scored
-in batches by adding up the matrix rows of their trigrams.
+buckets and languages and not by the documents, is broadcast.  Texts are scored in
+batches: the trigrams of a batch make one sparse matrix of texts by buckets, kept as
+the list of its buckets with each text's range, which is multiplied by the matrix.
 
 A null text, or one without any letter, is ``und`` with score 0.  Texts with
 letters but fewer than three characters are padded with spaces.  Equal
-probabilities go to the language that sorts first.
+probabilities go to the language that sorts first.  Repeated rows count as often as
+they occur, and each gets its prediction.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +31,8 @@ UNDETERMINED = "und"
 NGRAM = 3
 BITS = 15
 SMOOTHING = 0.5
+# Characters scored at once; a longer text makes a batch of its own.
+BATCH = 1 << 20
 # Below this probability no language stands out from the others; texts without
 # letters have 0.
 LEAST_SCORE = 0.5
@@ -47,12 +51,47 @@ class LanguageModel:
     languages: list[str]
     log_probability: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        if text is None or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        likelihood = self.log_probability[trigrams(text)].sum(axis=0, dtype=np.float64)
-        best = int(likelihood.argmax())
-        return self.languages[best], float(1.0 / np.exp(likelihood - likelihood[best]).sum())
+    def predict(self, texts: Iterable[str | None]) -> pd.DataFrame:
+        """``lang`` and ``score`` of each text."""
+        texts = list(texts)
+        found = pd.DataFrame({"lang": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
+        rows, waiting, size = [], [], 0
+
+        def score() -> None:
+            best, probability = self.most_likely(waiting)
+            found.loc[rows, "lang"] = np.array(self.languages, object)[best]
+            found.loc[rows, "score"] = probability
+
+        for row, text in enumerate(texts):
+            if text is None or not self.languages or not any(map(str.isalpha, text)):
+                continue
+            rows.append(row)
+            waiting.append(f" {text.lower()} ")
+            size += len(waiting[-1])
+            if size >= BATCH:
+                score()
+                rows, waiting, size = [], [], 0
+        if rows:
+            score()
+        return found
+
+    def most_likely(self, padded: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The most likely language of each padded text, by number, and its probability."""
+        # One more character, so that the last text's range ends inside the list.
+        buckets = hashed_ngrams("".join(padded) + " ", NGRAM, BITS)
+        ends = np.cumsum([len(text) for text in padded])
+        starts = np.append(0, ends[:-1])
+        # Every second sum is over trigrams that reach from one text into the next.
+        ranges = np.stack([starts, ends - (NGRAM - 1)], axis=1).ravel()
+        likelihood = np.stack(
+            [
+                np.add.reduceat(column[buckets], ranges, dtype=np.float64)[::2]
+                for column in np.ascontiguousarray(self.log_probability.T)
+            ],
+            axis=1,
+        )
+        best = likelihood.argmax(axis=1)
+        return best, 1.0 / np.exp(likelihood - likelihood.max(axis=1, keepdims=True)).sum(axis=1)
 
 
 def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -90,7 +129,7 @@ def predict(spark: SparkSession, model: LanguageModel, text: str = "text") -> Co
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         local = LanguageModel(*shared.value)
         for batch in texts:
-            yield pd.DataFrame(map(local.predict, batch), columns=["lang", "score"])
+            yield local.predict(batch)
 
     return scored(text)
 

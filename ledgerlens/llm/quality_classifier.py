@@ -11,28 +11,31 @@ unlabelled loss less the good documents' share of it, may not fall below zero.
 
 The features are shares that describe a text's shape in any language: word
 length, symbols, capitals, punctuation marks, repeated lines and repeated words.
-Both classifiers are fitted on about ``MAX_SAMPLE`` texts of each kind, picked by
-a hash of their ids; for the class prior, all unlabelled texts are ranked.  Null and empty texts get the score of a text without
-words.  Without any positive label every score is 0.
+They are stored once for all unlabelled texts, and every step of Newton's method
+sums loss, gradient and curvature over all of them in Spark.  Trusted positives are
+labelled rows; about ``MAX_POSITIVES`` of them are used, picked by a hash of their ids.
+
+Null and empty texts get the score of a text without words.  Repeated rows count as
+often as they occur, and each is scored.  Without any positive label, or without any
+text to learn from, every score is 0.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType
 
-from ledgerlens.llm.common import is_held_out, sample_by_hash, table
+from ledgerlens.llm.common import is_held_out, sample_by_hash, stored, table
 from ledgerlens.llm.quality_rules import text_statistics
 
-MAX_SAMPLE = 20_000
+MAX_POSITIVES = 20_000
 # A text scoring this much or more is good.
 THRESHOLD = 0.7
 
@@ -40,8 +43,10 @@ THRESHOLD = 0.7
 PRIOR_WORDS = 20.0
 # Beyond so many standard deviations, a feature says no more.
 CLIP = 8.0
-STEPS = 400
-STEP_SIZE = 0.1
+# Newton's method ends after so many sums over all texts, or when a step would
+# lower the risk by less than this.
+MOST_SUMS = 30
+LEAST_GAIN = 1e-5
 PENALTY = 0.001
 
 
@@ -63,9 +68,27 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(margin, -50, 50)))
 
 
-def _loss_as_bad(score: np.ndarray) -> float:
-    """Mean logistic loss of calling the scored rows bad."""
-    return float(-np.log(np.maximum(1 - score, 1e-12)).mean())
+@dataclass
+class Loss:
+    """A mean loss with its gradient and curvature in the weights."""
+
+    value: float
+    slope: np.ndarray
+    curve: np.ndarray
+
+
+def loss_sums(inputs: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Logistic loss of calling the rows bad: number of rows, loss, slope and curvature, summed."""
+    margin = inputs @ weight
+    score = _sigmoid(margin)
+    curve = (inputs * (score * (1 - score))[:, None]).T @ inputs
+    value = np.logaddexp(0, margin).sum()
+    return np.concatenate([[len(inputs), value], score @ inputs, curve.ravel()])
+
+
+def mean_loss(sums: np.ndarray, size: int) -> Loss:
+    means = sums[1:] / sums[0]
+    return Loss(means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size))
 
 
 @dataclass
@@ -85,92 +108,135 @@ class QualityModel:
         return _sigmoid(self.inputs(shapes) @ self.weight)
 
 
-def _minimise(slope, size: int) -> np.ndarray:
-    """Adam on the gradient function ``slope``."""
-    weight, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
-    for step in range(1, STEPS + 1):
-        g = slope(weight)
-        mean = 0.9 * mean + 0.1 * g
-        square = 0.99 * square + 0.01 * g * g
-        weight -= STEP_SIZE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+def minimise(risk: Callable[[np.ndarray], Loss | None], size: int) -> np.ndarray:
+    """Newton's method with step halving on a convex risk, which is None where not allowed."""
+    weight = np.zeros(size)
+    here = risk(weight)
+    step, gain = None, 0.0
+    for _ in range(MOST_SUMS):
+        if step is None:
+            step = np.linalg.solve(here.curve, here.slope)
+            gain = here.slope @ step
+        if gain < LEAST_GAIN:
+            break
+        there = risk(weight - step)
+        if there is not None and there.value <= here.value - gain / 10:
+            weight, here, step = weight - step, there, None
+        else:
+            step, gain = step / 2, gain / 2
     return weight
 
 
+def with_penalty(loss: Loss, weight: np.ndarray) -> Loss:
+    return Loss(
+        loss.value + PENALTY / 2 * weight @ weight,
+        loss.slope + PENALTY * weight,
+        loss.curve + PENALTY * np.eye(len(weight)),
+    )
+
+
+def ranking_weights(positive: np.ndarray, unlabelled: Callable[[np.ndarray], Loss]) -> np.ndarray:
+    """A classifier of trusted against unlabelled texts, both kinds weighing the same."""
+
+    def risk(weight: np.ndarray) -> Loss:
+        bad, good = unlabelled(weight), mean_loss(loss_sums(-positive, weight), len(weight))
+        both = Loss(bad.value + good.value, bad.slope + good.slope, bad.curve + good.curve)
+        return with_penalty(both, weight)
+
+    return minimise(risk, positive.shape[1])
+
+
+def unbiased_weights(
+    positive: np.ndarray, unlabelled: Callable[[np.ndarray], Loss], prior: float
+) -> np.ndarray:
+    """The classifier of good against bad texts with the least non-negative unbiased risk.
+
+    The loss on good texts less that of calling them bad is linear in the weights, so
+    the risk is convex.  Weights that make the estimated loss on bad texts negative
+    are not allowed.
+    """
+    centre = positive.mean(axis=0)
+
+    def risk(weight: np.ndarray) -> Loss | None:
+        bad = unlabelled(weight)
+        if bad.value < prior * np.logaddexp(0, positive @ weight).mean():
+            return None
+        value, slope = bad.value - prior * centre @ weight, bad.slope - prior * centre
+        return with_penalty(Loss(value, slope, bad.curve), weight)
+
+    return minimise(risk, positive.shape[1])
+
+
 def estimate_prior(
-    positive: np.ndarray,
-    unlabelled: np.ndarray,
-    count_reached: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    positive: np.ndarray, weight: np.ndarray, count_reached: Callable[[np.ndarray], np.ndarray]
 ) -> float:
     """Fraction of positives among all unlabelled texts.
 
-    A classifier fitted on half of the rows of inputs ranks the other positives and
-    all unlabelled texts.  Every cut of the ranking bounds the fraction from above;
-    the cut with the smallest bound, sampling error included, gives the estimate.
-    ``count_reached`` takes the classifier's weights and the ascending cuts, and
-    returns how many unlabelled texts reach none of the cuts, one, two and so on.
+    ``weight`` ranks positives, which it was not fitted on, and all unlabelled texts.
+    Every cut of the ranking bounds the fraction from above; the cut with the smallest
+    bound, sampling error included, gives the estimate.  ``count_reached`` takes the
+    ascending cuts and returns how many unlabelled texts reach none of them, one, two
+    and so on.
     """
-    p_fit, u_fit = positive[::2], unlabelled[::2]
-
-    def slope(w: np.ndarray) -> np.ndarray:
-        up = (_sigmoid(p_fit @ w) - 1) @ p_fit / len(p_fit)
-        down = _sigmoid(u_fit @ w) @ u_fit / len(u_fit)
-        return up + down + PENALTY * w
-
-    weight = _minimise(slope, positive.shape[1])
-    p_rest = positive[1::2] @ weight
-    if not len(p_rest):
+    if not len(positive):
         return 0.5
-    cuts = np.quantile(p_rest, np.linspace(0, 0.9, 91))
-    p_above = (p_rest >= cuts[:, None]).mean(axis=1)
-    reached = count_reached(weight, cuts)
+    scores = positive @ weight
+    cuts = np.quantile(scores, np.linspace(0, 0.9, 91))
+    p_above = (scores >= cuts[:, None]).mean(axis=1)
+    reached = count_reached(cuts)
     u_above = reached[::-1].cumsum()[-2::-1] / reached.sum()
-    error = len(p_rest) ** -0.5 + reached.sum() ** -0.5
-    best = int(np.argmin((u_above + error) / p_above))
+
+    def error(share: np.ndarray, rows: float) -> np.ndarray:
+        return 3 * np.sqrt(share * (1 - share) / rows) + 1 / rows
+
+    sure = np.maximum(p_above - error(p_above, len(scores)), 1e-9)
+    best = int(np.argmin((u_above + error(u_above, reached.sum())) / sure))
     return float(np.clip(u_above[best] / p_above[best], 0.01, 0.99))
 
 
-def count_cuts_reached(
-    docs: DataFrame, model: QualityModel, weight: np.ndarray, cuts: np.ndarray
+def sum_over(
+    shapes: DataFrame, model: QualityModel, terms: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """How many texts of ``docs`` reach none of the ascending cuts, one, two and so on."""
-    parts = (model.centre, model.spread, weight, model.prior)
-
-    @pandas_udf(IntegerType())
-    def reached(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        local = QualityModel(*parts)
-        for batch in texts:
-            shapes = np.array([shape(t) for t in batch]).reshape(len(batch), len(local.centre))
-            yield pd.Series(np.searchsorted(cuts, local.inputs(shapes) @ local.weight, side="right"))
+    """The sum of ``terms``, an array for the inputs of many texts, over all stored shapes."""
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = 0.0
+        for batch in batches:
+            if len(batch):
+                total = total + terms(model.inputs(np.array(batch["shape"].tolist())))
+        if isinstance(total, np.ndarray):
+            yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+    parts = shapes.mapInPandas(part, "place int, value double")
+    sums = parts.groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    return sums.sort_values("place")["value"].to_numpy()
+
+
+def fit_shapes(positive: np.ndarray, unlabelled: DataFrame) -> QualityModel:
+    """Fit on the shapes of trusted positives and the stored ones of all unlabelled texts."""
+    size = 2 * len(shape(None)) + 1
+    if not len(positive) or unlabelled.isEmpty():
+        never = np.zeros(size)
+        never[-1] = -50.0
+        return QualityModel(np.zeros(size // 2), np.ones(size // 2), never, 0.0)
+    model = QualityModel(positive.mean(axis=0), positive.std(axis=0) + 0.05, np.zeros(size), 0.0)
+    inputs = model.inputs(positive)
 
-    counts = np.zeros(len(cuts) + 1)
-    for place, n in docs.groupBy(reached("text").alias("reached")).count().collect():
-        counts[place] = n
-    return counts
+    def loss(weight: np.ndarray) -> Loss:
+        return mean_loss(sum_over(unlabelled, model, lambda rows: loss_sums(rows, weight)), size)
 
+    # Ranking needs few positives to learn from; the cuts are the surer the more are left.
+    learnt = np.arange(len(inputs)) % 4 == 0
+    ranking = ranking_weights(inputs[learnt], loss)
 
-def fit_shapes(positive: np.ndarray, unlabelled: np.ndarray, docs: DataFrame) -> QualityModel:
-    """Fit on the shapes of trusted positives and of some of the unlabelled texts ``docs``."""
-    size = len(shape(None))
-    if not len(positive) or not len(unlabelled):
-        never = np.zeros(2 * size + 1)
-        never[-1] = -50.0
-        return QualityModel(np.zeros(size), np.ones(size), never, 0.0)
-    model = QualityModel(
-        positive.mean(axis=0), positive.std(axis=0) + 0.05, np.zeros(2 * size + 1), 0.0
-    )
-    p, u = model.inputs(positive), model.inputs(unlabelled)
-    prior = estimate_prior(p, u, partial(count_cuts_reached, docs, model))
+    def count_reached(cuts: np.ndarray) -> np.ndarray:
+        def reached(rows: np.ndarray) -> np.ndarray:
+            return np.bincount(np.searchsorted(cuts, rows @ ranking, side="right"), minlength=len(cuts) + 1)
 
-    def slope(w: np.ndarray) -> np.ndarray:
-        p_score, u_score = _sigmoid(p @ w), _sigmoid(u @ w)
-        good = prior * (p_score - 1) @ p / len(p)
-        bad = u_score @ u / len(u) - prior * p_score @ p / len(p)
-        if _loss_as_bad(u_score) < prior * _loss_as_bad(p_score):
-            return -bad + PENALTY * w
-        return good + bad + PENALTY * w
+        return sum_over(unlabelled, model, reached)
 
-    model.weight, model.prior = _minimise(slope, p.shape[1]), prior
-    return model
+    prior = estimate_prior(inputs[~learnt], ranking, count_reached)
+    return QualityModel(model.centre, model.spread, unbiased_weights(inputs, loss, prior), prior)
 
 
 @pandas_udf(ArrayType(DoubleType()))
@@ -181,17 +247,12 @@ def _shape(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 def fit(docs: DataFrame, positives: DataFrame) -> QualityModel:
     """Learn from ``docs`` as unlabelled text; ``positives`` holds the doc_id of trusted ones."""
-
-    def shapes(texts: DataFrame) -> np.ndarray:
-        rows = texts.select(_shape("text").alias("shape")).toPandas()["shape"]
-        return np.array(rows.tolist()).reshape(len(rows), len(shape(None)))
-
-    docs = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-    trusted = sample_by_hash(positives.select("doc_id"), "doc_id", MAX_SAMPLE)
+    docs = docs.where(F.col("text").isNotNull())
+    shapes = stored(docs.select("doc_id", _shape("text").alias("shape")), "text_shapes")
+    trusted = sample_by_hash(positives.select("doc_id"), "doc_id", MAX_POSITIVES)
+    positive = shapes.join(trusted, "doc_id").select("shape").toPandas()["shape"]
     return fit_shapes(
-        shapes(docs.join(trusted, "doc_id")),
-        shapes(sample_by_hash(docs, "doc_id", MAX_SAMPLE)),
-        docs,
+        np.array(positive.tolist()).reshape(len(positive), len(shape(None))), shapes.select("shape")
     )
 
 

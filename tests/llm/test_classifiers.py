@@ -1,7 +1,9 @@
 """Toxicity and quality scores on made-up texts, judged on texts they did not learn from."""
 
 import random
+from functools import partial
 
+import numpy as np
 from conftest import DOCUMENTS, sentence
 
 from ledgerlens.llm import quality_classifier as qc
@@ -62,7 +64,7 @@ def test_quality_is_learnt_from_positives_alone(spark, write_tables):
 
 
 def test_share_of_good_texts_is_counted_over_all_documents(spark, monkeypatch):
-    monkeypatch.setattr(qc, "MAX_SAMPLE", 200)
+    monkeypatch.setattr(qc, "MAX_POSITIVES", 200)
     rng = random.Random(4)
     docs = []
     for i in range(4_000):
@@ -73,3 +75,33 @@ def test_share_of_good_texts_is_counted_over_all_documents(spark, monkeypatch):
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     model = qc.fit(docs, docs.where("doc_id % 5 = 0"))
     assert abs(model.prior - 0.6) < 0.02
+
+
+def test_weights_have_the_least_risk_over_all_unlabelled_texts(spark):
+    rng = np.random.default_rng(6)
+    size = len(qc.shape(None))
+    good, more = rng.normal(0.5, 0.2, (300, size)), rng.normal(0.5, 0.2, (1_000, size))
+    mixed = np.concatenate([more, rng.normal(0.6, 0.2, (1_000, size))])
+    rows = [(row.tolist(),) for row in mixed]
+    shapes = spark.createDataFrame(rows, "shape array<double>").repartition(5)
+    model = qc.QualityModel(good.mean(axis=0), good.std(axis=0), np.zeros(2 * size + 1), 0.0)
+    p, u, prior = model.inputs(good), model.inputs(mixed), 0.4
+
+    def unlabelled(weight: np.ndarray) -> qc.Loss:
+        sums = qc.sum_over(shapes, model, partial(qc.loss_sums, weight=weight))
+        return qc.mean_loss(sums, len(weight))
+
+    def risk(weight: np.ndarray) -> float:
+        as_bad = np.logaddexp(0, u @ weight).mean() - prior * np.logaddexp(0, p @ weight).mean()
+        assert as_bad > 0
+        as_good = prior * np.logaddexp(0, -p @ weight).mean()
+        return as_good + as_bad + qc.PENALTY / 2 * weight @ weight
+
+    found = qc.unbiased_weights(p, unlabelled, prior)
+    for change in 0.05 * np.eye(len(found)):
+        assert risk(found) < min(risk(found + change), risk(found - change))
+
+
+def test_quality_of_no_documents(spark, write_tables):
+    folder = write_tables(documents=([], DOCUMENTS), labels=([(1, 1, 0)], LABELS))
+    assert qc.document_quality(spark, folder).collect() == []
