@@ -14,13 +14,17 @@ per map partition) plus an equi-join against one row per vertex.  These rows hav
 shuffle of their own, so adaptive execution can split a hub's edges between tasks.
 No vertex's neighbours are ever collected into one row.
 
-The iteration stops when the edges form a star forest: every vertex has at
-most one smaller neighbour, and a vertex with a smaller neighbour has no larger
-one.  Both star operations leave exactly such graphs unchanged, so this is the
-fixed point.  Each round's edges are written as a Parquet table under a state
-folder with a commit marker; a run given the same folder resumes after its
-last committed round, and lineage never grows beyond one round.  Reaching the
-round limit raises instead of returning partial labels.
+After every round the vertices that hang on one lower neighbour and on nothing else are
+set aside with that neighbour.  The others stay linked without them, so later rounds only
+handle the edges that are not settled yet: mostly a small part, even of a giant component.
+Both star operations leave a star forest unchanged, and there every vertex but the lowest
+is such a leaf, so the iteration stops when no edges are left.  In the end, each vertex set
+aside takes over the component of its neighbour.
+
+Each round's edges are written as a Parquet table under a state folder with a commit
+marker; a run given the same folder resumes after its last committed round, and lineage
+never grows beyond one round.  Reaching the round limit raises instead of returning
+partial labels.
 """
 
 from __future__ import annotations
@@ -71,16 +75,24 @@ def small_star(edges: DataFrame) -> DataFrame:
     return linked.select(vertex.alias("hi"), F.col("m").alias("lo")).distinct()
 
 
-def star_violations(edges: DataFrame) -> DataFrame:
-    """Vertices that keep ``edges`` from being a star forest."""
-    as_child = edges.select(F.col("hi").alias("v"), F.lit(1).alias("c"), F.lit(0).alias("p"))
-    as_parent = edges.select(F.col("lo").alias("v"), F.lit(0).alias("c"), F.lit(1).alias("p"))
-    per_vertex = as_child.unionByName(as_parent).groupBy("v").agg(
-        F.sum("c").alias("parents"), F.max("p").alias("is_parent")
-    )
-    return per_vertex.where(
-        (F.col("parents") > 1) | ((F.col("parents") == 1) & (F.col("is_parent") == 1))
-    )
+def mark_leaves(edges: DataFrame) -> DataFrame:
+    """The edges, with ``leaf`` true where the higher vertex has no other edge."""
+    as_child = edges.select("hi", F.lit(1).alias("n"))
+    as_parent = edges.select(F.col("lo").alias("hi"), F.lit(1).alias("n"))
+    # Partial sums keep a hub to one row per map partition.
+    degrees = as_child.unionByName(as_parent).groupBy("hi").agg(F.sum("n").alias("n"))
+    linked = in_own_shuffle(degrees.where(F.col("n") > 1), "hi")
+    return edges.join(linked, "hi", "left").select("hi", "lo", F.col("n").isNull().alias("leaf"))
+
+
+def follow(leaves: list[DataFrame]) -> DataFrame:
+    """Lead the vertices set aside in each round to where those of later rounds went."""
+    found = leaves[0]
+    for later in leaves[1:]:
+        known = in_own_shuffle(later.select(F.col("hi").alias("lo"), F.col("lo").alias("next")), "lo")
+        led = found.join(known, "lo", "left").select("hi", F.coalesce("next", "lo").alias("lo"))
+        found = led.unionByName(later)
+    return found
 
 
 def component_edges(
@@ -100,32 +112,35 @@ def component_edges(
     """
     spark = edges.sparkSession
     folder = state_dir or f"{shared_dir(spark)}/ledgerlens/components-{uuid.uuid4().hex}"
-    store = RoundStore(spark, folder)
+    store, linked = RoundStore(spark, folder), RoundStore(spark, f"{folder}/linked")
     last = store.last_committed()
-    fresh = last is None
-    if fresh:
+    if last is None:
         start = (
             edges.select(F.col(dst).alias("hi"), F.col(src).alias("lo"))
             if oriented
             else orient(edges, src, dst)
         )
-        current = store.commit(0, start, {"round": 0})
-        k = 0
-    else:
-        k, info = last
-        current = store.read_committed(k, info)
-    while True:
-        # Raw input is rarely a star forest, and a round leaves one unchanged,
-        # so a fresh run goes straight to its first round.
-        if not (fresh and k == 0) and star_violations(current).limit(1).count() == 0:
-            break
+        last = 0, {"round": 0}
+        store.commit(0, start.withColumn("leaf", F.lit(False)), last[1])
+    k = last[0]
+
+    def part(i: int, leaf: bool) -> DataFrame:
+        return store.read_committed(i, store.info(i)).where(F.col("leaf") == leaf).select("hi", "lo")
+
+    while not (current := part(k, leaf=False)).isEmpty():
         if k >= max_rounds:
             raise RoundLimitExceeded(
                 f"connected components did not converge in {max_rounds} rounds (state: {folder})"
             )
         k += 1
-        current = store.commit(k, small_star(large_star(current)), {"round": k})
-    return current
+        stars = linked.step(k, lambda: small_star(large_star(current)))
+        store.commit(k, mark_leaves(stars), {"round": k})
+    leaves = [part(i, leaf=True) for i in range(1, k + 1)]
+    if len(leaves) < 2:
+        return leaves[0] if leaves else current
+    # The first round sets most vertices aside; the rest is put together before they join it.
+    rest = RoundStore(spark, f"{folder}/rest").step(0, lambda: follow(leaves[1:]))
+    return follow([leaves[0], rest])
 
 
 def edges_between(edges: DataFrame, ids: DataFrame) -> DataFrame:

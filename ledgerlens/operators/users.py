@@ -19,6 +19,8 @@ from ledgerlens.functions.columns import sum_or_zero
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators.graph import DEFAULT_MAX_ROUNDS, component_edges, label_vertices
 from ledgerlens.operators.ownership import listed_members, star_edges
+from ledgerlens.session import new_path
+from ledgerlens.sources.rounds import RoundStore
 
 
 def cluster_addresses(
@@ -29,7 +31,10 @@ def cluster_addresses(
     max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """One row per listed address: addr_id and user_id (lowest address of its cluster)."""
-    members = listed_members(tx_inputs, tx_outputs, addresses)
+    spark = addresses.sparkSession
+    state_dir = state_dir or new_path(spark, "components")
+    # Stored, since linking reads the members twice.
+    members = RoundStore(spark, f"{state_dir}/members").step(0, lambda: listed_members(tx_inputs, tx_outputs, addresses))
     stars = component_edges(
         star_edges(members), state_dir=state_dir, max_rounds=max_rounds, oriented=True
     )

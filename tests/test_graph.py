@@ -84,3 +84,13 @@ def test_stopped_run_resumes_from_committed_rounds(spark, scratch):
     assert committed[-1].startswith("round-0002.committed.")
     labels = components(spark, ids, edges, state_dir=state)
     assert set(labels.values()) == {min(ids)}
+
+
+def test_later_rounds_handle_only_edges_that_are_not_settled(spark, scratch):
+    rng = random.Random(8)
+    path = rng.sample(range(1, 10**6), 200)
+    edges = [*zip(path, path[1:]), *((0, 10**6 + i) for i in range(3_000)), (0, path[0])]
+    vertices = {v for edge in edges for v in edge}
+    state = os.path.join(scratch, "state")
+    assert set(components(spark, vertices, edges, state_dir=state).values()) == {0}
+    assert spark.read.parquet(f"{state}/round-0002").count() < 1_000
