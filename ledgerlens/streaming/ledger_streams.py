@@ -196,26 +196,32 @@ def stream_quick_spends(
 ) -> DataFrame:
     """Outputs spent within a day of their arrival, each reported once both rows have come.
 
-    Both streams keep all their distinct rows as state, without a watermark, so a row
-    may be late by any time and an input may come before its output.  The file sink
-    records finished micro-batches, so a restart reports nothing twice.
+    State is kept without a watermark, so a row may be late by any time and an input may
+    come before its output.  An input names the transaction that it spends from, so both
+    times are known when it comes, and only inputs that spend in time are kept.  Copies of
+    an output are kept, and the pairs they repeat are dropped.  The file sink records
+    finished micro-batches, so a restart reports nothing twice.
     """
-    times = tx_times(tx_headers, blocks).select("tx_id", "block_time")
-    received = (
-        read_stream(spark, outputs_path, TX_OUTPUTS, max_files_per_trigger)
-        .dropDuplicates(["tx_id", "output_seq"])
-        .join(times.withColumnRenamed("block_time", "received_at"), "tx_id")
-    )
+    times = tx_times(tx_headers, blocks)
+    spent = times.select("tx_id", F.col("block_time").alias("spent_at"))
+    received = times.select(F.col("tx_id").alias("prev_tx_id"), F.col("block_time").alias("received_at"))
+    waited = F.unix_micros("spent_at") - F.unix_micros("received_at")
     spends = (
         read_stream(spark, inputs_path, TX_INPUTS, max_files_per_trigger)
         .select("tx_id", "prev_tx_id", "prev_output_seq")
-        .dropDuplicates()
-        .join(times.withColumnRenamed("block_time", "spent_at"), "tx_id")
+        .join(spent, "tx_id")
+        .join(received, "prev_tx_id")
+        .where(waited.between(0, DAY_MICROS))
         .withColumnRenamed("tx_id", "spending_tx_id")
+        .dropDuplicates(["spending_tx_id", "prev_tx_id", "prev_output_seq"])
     )
-    waited = F.unix_micros("spent_at") - F.unix_micros("received_at")
+    outputs = read_stream(spark, outputs_path, TX_OUTPUTS, max_files_per_trigger)
     same_output = (F.col("tx_id") == F.col("prev_tx_id")) & (F.col("output_seq") == F.col("prev_output_seq"))
-    pairs = received.join(spends, same_output & waited.between(0, DAY_MICROS)).select(*QUICK_SPENDS.names)
+    pairs = (
+        outputs.join(spends, same_output)
+        .select(*QUICK_SPENDS.names)
+        .dropDuplicates(["tx_id", "output_seq", "spending_tx_id"])
+    )
     query = (
         pairs.writeStream.format("parquet")
         .option("path", f"{work_dir}/sink")

@@ -1,10 +1,11 @@
 """Streaming jobs reach the batch results, across several files and a restart."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
-from helpers import bag
+from helpers import bag, ledger_of, table
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators import quality as qa
 from ledgerlens.plans.common import ledger
@@ -66,3 +67,23 @@ def test_quick_spends_are_reported_once_whatever_comes_first(spark, data_root, s
     found = bag(run().collect())
     assert 0 < early < len(found)
     assert found == bag(duck(folder).execute(ls.STREAMING_QUICK_SPENDS_SQL).fetchall())
+
+
+def test_quick_spends_wait_only_for_outputs_that_they_can_still_meet(spark, scratch):
+    day = dt.timedelta(days=1)
+    times = [dt.datetime(2020, 1, 1) + day * k for k in (0, 1, 9)]
+    book = ledger_of(
+        spark,
+        blocks=[(k, f"block {k}", time, 1) for k, time in enumerate(times)],
+        tx_headers=[(10 + k, k, 1, 1) for k in range(3)],
+    )
+    ins, outs, work = (os.path.join(scratch, name) for name in ("ins", "outs", "work"))
+    # Transaction 11 spends after a day, in time, and transaction 12 much later.
+    table(spark, "tx_inputs", [(11, 0, 10, 0, 5, 70), (12, 0, 10, 1, 5, 30)]).write.parquet(ins)
+    table(spark, "tx_outputs", [(10, 0, 5, 70), (10, 0, 5, 70), (10, 1, 5, 30)]).write.parquet(outs)
+    found = ls.stream_quick_spends(spark, outs, ins, book.tx_headers, book.blocks, work).collect()
+    assert bag(found) == bag([(10, 0, 11, 5, 70, times[0], times[1])])
+    operators = spark.read.format("state-metadata").load(f"{work}/checkpoint").where("operatorName = 'symmetricHashJoin'")
+    join = operators.select("operatorId").distinct().first()[0]
+    waiting = spark.read.format("statestore").option("joinSide", "right").option("operatorId", join)
+    assert waiting.load(f"{work}/checkpoint").count() == 1
