@@ -86,6 +86,14 @@ def test_merges_equal_joining_in_order(spark, scratch, span_links):
     assert bag(found) == bag(merged_in_order(sorted(members)))
 
 
+def test_only_large_users_have_their_history_halved(spark, scratch):
+    members = [(10 * t + u, 100 * u + a) for u in range(10) for t in range(8) for a in (t, t + 1)]
+    frame = spark.createDataFrame(members, "tx_id long, addr_id long")
+    found = me.user_merges(frame, f"{scratch}/merges", span_links=20).collect()
+    assert bag(found) == bag(merged_in_order(sorted(members)))
+    assert not [folder for folder, _, _ in os.walk(scratch) if "/level-" in folder]
+
+
 def test_merges_add_up_to_the_clustering(spark, data_root):
     folder = os.path.join(data_root, "odd")
     merges = network_jobs.user_merge_history(spark, folder).collect()
