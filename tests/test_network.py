@@ -146,3 +146,19 @@ def test_core_numbers_equal_peeling(spark, scratch):
     payments = spark.createDataFrame(sorted(links), "src long, dst long")
     found = nw.core_numbers(people, payments, f"{scratch}/cores")
     assert bag(found.collect()) == bag([(u, len(near[u]), cores[u]) for u in near])
+
+
+def test_core_numbers_bring_no_users_to_the_driver_in_a_round(spark, scratch, monkeypatch):
+    plans, commit = [], nw.RoundStore.commit
+
+    def noted(store, k, rows, *args, **kwargs):
+        if store.folder.endswith("/cores"):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return commit(store, k, rows, *args, **kwargs)
+
+    monkeypatch.setattr(nw.RoundStore, "commit", noted)
+    people = spark.range(5).withColumnRenamed("id", "user_id")
+    payments = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (2, 3)], "src long, dst long")
+    found = nw.core_numbers(people, payments, f"{scratch}/cores").collect()
+    assert bag(found) == bag([(0, 2, 2), (1, 2, 2), (2, 3, 2), (3, 1, 1), (4, 0, 0)])
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)
