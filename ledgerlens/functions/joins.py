@@ -14,5 +14,8 @@ def in_own_shuffle(per_key: DataFrame, key: str) -> DataFrame:
     is already partitioned by its key.  Here the key passes through an expression that
     changes nothing but hides this, so the table, one row per key, gets a shuffle of
     its own.
+
+    The join looks keys up in a hash table of ``per_key``, one shuffle partition at a time.
+    So neither side is sorted, which would spill the large one to disk where memory is short.
     """
-    return per_key.withColumn(key, F.greatest(key, key))
+    return per_key.withColumn(key, F.greatest(key, key)).hint("shuffle_hash")

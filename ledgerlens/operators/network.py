@@ -112,9 +112,9 @@ def core_numbers(users: DataFrame, payments: DataFrame, state_dir: str) -> DataF
         return counted.withColumn("changed", F.lit(True))
 
     def lowered(cores: DataFrame) -> DataFrame:
-        # Merge joins, since a broadcast would bring all users to the driver, twice a round.
-        own = in_own_shuffle(cores.select(F.col("user_id").alias("src"), F.col("core").alias("own")), "src").hint("merge")
-        theirs = in_own_shuffle(cores.select(F.col("user_id").alias("dst"), F.col("core").alias("theirs")), "dst").hint("merge")
+        # Never broadcasts, which would bring all users to the driver, twice a round.
+        own = in_own_shuffle(cores.select(F.col("user_id").alias("src"), F.col("core").alias("own")), "src")
+        theirs = in_own_shuffle(cores.select(F.col("user_id").alias("dst"), F.col("core").alias("theirs")), "dst")
         counts = (
             links.join(theirs, "dst")
             .join(own, "src")

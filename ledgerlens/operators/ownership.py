@@ -202,9 +202,11 @@ def star_edges(members: DataFrame) -> DataFrame:
 
     The lowest member is a grouped minimum (partial aggregation), joined back
     with one row per transaction in a shuffle of its own, so even a transaction
-    holding a large share of all members is split between tasks.
+    holding a large share of all members is split between tasks.  Transactions with
+    one member link nothing and are left out there.
     """
-    anchors = in_own_shuffle(members.groupBy("tx_id").agg(F.min("addr_id").alias("anchor")), "tx_id")
+    ends = members.groupBy("tx_id").agg(F.min("addr_id").alias("anchor"), F.max("addr_id").alias("highest"))
+    anchors = in_own_shuffle(ends.where(F.col("anchor") < F.col("highest")).select("tx_id", "anchor"), "tx_id")
     return (
         members.join(anchors, "tx_id", "inner")
         .where(F.col("addr_id") != F.col("anchor"))

@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import sum_or_zero
 from ledgerlens.operators import flows as fl
 from ledgerlens.operators.graph import DEFAULT_MAX_ROUNDS, component_edges, label_vertices
-from ledgerlens.operators.ownership import listed_members, star_edges
+from ledgerlens.operators.ownership import (
+    control_members,
+    known_members,
+    single_output_transactions,
+    star_edges,
+)
 from ledgerlens.session import new_path
 from ledgerlens.sources.rounds import RoundStore
 
@@ -33,12 +38,25 @@ def cluster_addresses(
     """One row per listed address: addr_id and user_id (lowest address of its cluster)."""
     spark = addresses.sparkSession
     state_dir = state_dir or new_path(spark, "components")
-    # Stored, since linking reads the members twice.
-    members = RoundStore(spark, f"{state_dir}/members").step(0, lambda: listed_members(tx_inputs, tx_outputs, addresses))
+    ids = addresses.where(F.col("addr_id").isNotNull()).select(F.col("addr_id").alias("v")).distinct()
+    # Stored, since linking reads the members several times.  They keep the order of the flows,
+    # where a transaction's rows lie together, so most of it is summed up before any shuffle.
+    members = RoundStore(spark, f"{state_dir}/known-members").step(
+        0,
+        lambda: known_members(control_members(tx_inputs, single_output_transactions(tx_outputs))).select("tx_id", "addr_id"),
+    )
+    # Few addresses are not listed as a rule.  Their stored size tells Spark whether the members
+    # can stay where they are when these are taken out.
+    unlisted = RoundStore(spark, f"{state_dir}/unlisted").step(
+        0,
+        lambda: members.select("addr_id").distinct().join(ids.withColumnRenamed("v", "addr_id"), "addr_id", "left_anti"),
+    )
     stars = component_edges(
-        star_edges(members), state_dir=state_dir, max_rounds=max_rounds, oriented=True
+        star_edges(members.join(unlisted, "addr_id", "left_anti")),
+        state_dir=state_dir,
+        max_rounds=max_rounds,
+        oriented=True,
     )
-    ids = addresses.where(F.col("addr_id").isNotNull()).select(F.col("addr_id").alias("v")).distinct()
     return label_vertices(ids, stars).select(
         F.col("id").alias("addr_id"), F.col("component").alias("user_id")
     )

@@ -94,6 +94,14 @@ def test_edges_of_a_hub_are_split_between_tasks(spark, scratch, small_skew_limit
     assert "skew=true" in executed(gr.edges_between(edges, ids))
 
 
+def test_linking_members_sorts_nothing(spark):
+    members = spark.createDataFrame([(1, 5), (1, 3), (1, 9), (2, 4), (3, 6), (3, 6), (3, 2)], "tx_id long, addr_id long")
+    edges = ow.star_edges(members)
+    plan = executed(edges)
+    assert sorted(map(tuple, edges.collect())) == [(2, 6), (3, 5), (3, 9)]
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_reports_read_each_flow_table_at_most_twice(spark, data_root):
     book = ledger(spark, os.path.join(data_root, "sf0.001"))
     report = address_stats.address_report_row(book)
