@@ -66,6 +66,18 @@ def test_traced_value_equals_mixing_in_order(spark, data_root, scale):
         assert unspent == held[address][0] and traced == pytest.approx(held[address][1], rel=1e-9, abs=1)
 
 
+def test_shares_pass_from_range_to_range(spark, scratch):
+    # Each transaction gets half its money from the one before and half from an unknown one; 7 starts.
+    inputs = [(0, 0, -1, 0, 7, 10)]
+    inputs += [(tx, i, prev, 0, 50, 10) for tx in range(1, 12) for i, prev in enumerate((tx - 1, 900 + tx))]
+    book = ledger_of(spark, tx_inputs=inputs * 2)
+    state = f"{scratch}/shares"
+    shares = {row.tx_id: row.share for row in tc.traced_shares(book.tx_inputs, 7, state, inputs_per_range=12).collect()}
+    assert shares == {tx: 0.5**tx for tx in range(12)}
+    settled = [n for n in os.listdir(f"{state}/settled") if ".committed." in n and not n.startswith(".")]
+    assert len(settled) == 4
+
+
 def merged_in_order(members: list[tuple[int, int]]) -> list[tuple]:
     user, rows = {address: {address} for _, address in members}, []
     for tx in sorted({tx for tx, _ in members}):
