@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from ledgerlens.session import new_path
 from ledgerlens.sources.ledger import on_one_line, read_tsv
 
 REPORT_LINES = StructType(
@@ -17,6 +18,14 @@ REPORT_LINES = StructType(
 )
 
 
+def from_one_task(df: DataFrame) -> DataFrame:
+    """``df``, stored under the shared folder and read back by a single task."""
+    spark = df.sparkSession
+    stored = new_path(spark, "one-file")
+    df.write.parquet(stored, compression="zstd")
+    return spark.read.schema(df.schema).parquet(stored).coalesce(1)
+
+
 def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headerless tab-separated part files at a new path.
 
@@ -24,11 +33,12 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     quoted, white space is kept and line breaks are written out, so texts come
     back as they were and files can still be split between tasks.  With
     ``single_file`` the rows pass through one writer task so that the folder
-    holds exactly one data file; use it only for outputs of bounded size.
+    holds exactly one data file.  All tasks first store them in compressed columns,
+    which are much less to read for that task than shuffled rows.
     """
     texts = [field.name for field in df.schema.fields if isinstance(field.dataType, StringType)]
     df = df.withColumns({name: on_one_line(F.col(name)) for name in texts}) if texts else df
-    out = df.repartition(1) if single_file else df
+    out = from_one_task(df) if single_file else df
     out.write.mode("errorifexists").csv(
         path,
         sep="\t",
@@ -64,7 +74,7 @@ def report_lines(report: DataFrame) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> None:
     """Store a one-row report as metric lines in one file at a new path."""
-    write_tsv(report_lines(report), path, single_file=True)
+    write_tsv(report_lines(report).repartition(1), path)
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:

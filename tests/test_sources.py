@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from helpers import bag
 from ledgerlens.model import TX_INPUTS, TX_OUTPUTS
 from ledgerlens.sources import ledger as src
-from ledgerlens.sources.tsv import read_report, read_report_lines, round_trip_tsv, write_report, write_tsv
+from ledgerlens.sources.tsv import from_one_task, read_report, read_report_lines, round_trip_tsv, write_report, write_tsv
 
 
 def write_lines(folder, name, lines):
@@ -72,6 +72,14 @@ def test_single_file_write(spark, scratch):
     assert len(data) == 1
 
 
+def test_the_writer_of_a_single_file_reads_stored_columns(spark):
+    rows = from_one_task(spark.range(1000).repartition(7))
+    assert rows.rdd.getNumPartitions() == 1
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "Exchange" not in plan
+    assert rows.count() == 1000
+
+
 def test_report_lines_round_trip(spark, scratch):
     report = spark.createDataFrame(
         [(5, None, 2.5, "abc")], "n bigint, missing bigint, ratio double, hash string"
