@@ -37,21 +37,24 @@ FLOW_TABLE = StructType(
 
 
 def flow_rows(book, address_users: DataFrame) -> DataFrame:
-    """One row per distinct input and output; what the other tables lack about it is null."""
+    """One row per distinct input and output; what the other tables lack about it is null.
+
+    Transactions join last, so their long hashes are not moved to the users' join, and a
+    transaction's rows leave side by side, where its repeated hash takes hardly any space.
+    """
     flows = [
         rows.select(F.lit(side).alias("side"), "tx_id", F.col(f"{side}_seq").alias("seq"), "addr_id", "amount")
         for side, rows in (("input", distinct_inputs(book.tx_inputs)), ("output", distinct_outputs(book.tx_outputs)))
     ]
-    transactions = (
-        book.tx_headers.select("tx_id", "block_id")
-        .join(book.blocks.select("block_id", "block_time"), "block_id", "left")
-        .join(book.tx_hashes.select("tx_id", "tx_hash"), "tx_id", "full")
+    times = book.tx_headers.select("tx_id", "block_id").join(
+        book.blocks.select("block_id", "block_time"), "block_id", "left"
     )
     return (
         flows[0]
         .unionByName(flows[1])
-        .join(transactions, "tx_id", "left")
-        .join(address_users, "addr_id", "left")
+        .join(address_users.hint("shuffle_hash"), "addr_id", "left")
+        .join(times.hint("merge"), "tx_id", "left")
+        .join(book.tx_hashes.select("tx_id", "tx_hash").hint("merge"), "tx_id", "left")
         .withColumn("month", F.trunc(utc_date("block_time"), "month"))
         .select([field.name for field in FLOW_TABLE.fields])
     )

@@ -11,7 +11,7 @@ from ledgerlens.operators import graph as gr
 from ledgerlens.operators import ownership as ow
 from ledgerlens.operators import quality as qa
 from ledgerlens.operators import users as us
-from ledgerlens.plans import address_stats, transaction_stats
+from ledgerlens.plans import address_stats, flow_table, transaction_stats
 from ledgerlens.plans.common import ledger
 
 
@@ -122,3 +122,15 @@ def test_statistics_are_sent_to_the_tied_transactions(spark):
     # Without any hash the statistics stand alone.
     alone = transaction_stats.transaction_report_rows(ledger_of(spark, tx_headers=headers)).collect()
     assert [(row.tx_id, row.n_transactions) for row in alone] == [(None, 50)]
+
+
+def optimized(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_hashes_join_the_flow_table_after_the_users(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    book = ledger(spark, folder)
+    users = book.addresses.select("addr_id", F.col("addr_id").alias("user_id"))
+    joins = [line for line in optimized(flow_table.flow_rows(book, users)).splitlines() if "Join LeftOuter" in line]
+    assert "tx_id" in joins[0] and "tx_id" in joins[1] and "addr_id" in joins[2]
