@@ -7,7 +7,9 @@ clusters once and reuses the stored mapping.
 
 User balances are aggregated from address balances (one row per address)
 rather than from raw flows, so the join with the mapping sees each address
-once; pair counts are pre-aggregated per (tx_id, addr_id) for the same reason.
+once.  Figures per transaction join the flows themselves: few transactions name
+an address twice, so grouping by address first would only add a shuffle.  There
+the users are looked up in a hash table, which leaves the flows unsorted.
 """
 
 from __future__ import annotations
@@ -110,26 +112,20 @@ def user_balance_summary(balances: DataFrame, address_users: DataFrame) -> DataF
 
 
 def user_tx_inputs(tx_inputs: DataFrame, address_users: DataFrame) -> DataFrame:
-    """Input rows per (tx_id, user_id), from per-(tx, address) counts."""
+    """Input rows per (tx_id, user_id)."""
     return (
-        fl.address_tx_inputs(tx_inputs)
-        .join(address_users, "addr_id", "inner")
+        tx_inputs.join(address_users.hint("shuffle_hash"), "addr_id", "inner")
         .groupBy("tx_id", "user_id")
-        .agg(F.sum("n_inputs").alias("n_inputs"))
+        .agg(F.count(F.lit(1)).alias("n_inputs"))
     )
 
 
 def user_tx_outputs(tx_outputs: DataFrame, address_users: DataFrame) -> DataFrame:
     """Output rows and value received per (tx_id, user_id)."""
-    per_pair = (
-        tx_outputs.where(F.col("addr_id").isNotNull())
-        .groupBy("tx_id", "addr_id")
-        .agg(F.count(F.lit(1)).alias("n"), sum_or_zero("amount").alias("v"))
-    )
     return (
-        per_pair.join(address_users, "addr_id", "inner")
+        tx_outputs.join(address_users.hint("shuffle_hash"), "addr_id", "inner")
         .groupBy("tx_id", "user_id")
-        .agg(F.sum("n").alias("n_outputs"), F.sum("v").alias("received"))
+        .agg(F.count(F.lit(1)).alias("n_outputs"), sum_or_zero("amount").alias("received"))
     )
 
 
@@ -152,10 +148,10 @@ def largest_payment_to_richest_user(
     )
 
 
-def user_tx_sides(pairs: DataFrame, address_users: DataFrame) -> DataFrame:
-    """Amount per (tx_id, user_id, side), from ``flows.flow_pairs`` rows; no user where none is mapped."""
+def user_tx_sides(flows: DataFrame, address_users: DataFrame) -> DataFrame:
+    """Amount per (tx_id, user_id, side), from ``flows.sided_flows``; no user where none is mapped."""
     return (
-        pairs.join(address_users, "addr_id", "left")
+        flows.join(address_users.hint("shuffle_hash"), "addr_id", "left")
         .groupBy("tx_id", "user_id", "side")
         .agg(sum_or_zero("amount").alias("amount"))
     )
@@ -176,10 +172,7 @@ def payments(tx_inputs: DataFrame, tx_outputs: DataFrame, address_users: DataFra
     control); transactions without mapped inputs have no sender.
     """
     senders = (
-        tx_inputs.where(F.col("addr_id").isNotNull())
-        .select("tx_id", "addr_id")
-        .distinct()
-        .join(address_users, "addr_id", "inner")
+        tx_inputs.join(address_users.hint("shuffle_hash"), "addr_id", "inner")
         .groupBy("tx_id")
         .agg(F.min("user_id").alias("sender_user_id"))
     )

@@ -130,7 +130,7 @@ def user_report_row(book, users: DataFrame) -> DataFrame:
     """
     balances = us.user_balances(book.tx_inputs, book.tx_outputs, users)
     wealth = fl.wealth(balances, "user_id").crossJoin(us.user_count(users)).first()
-    sides = us.user_tx_sides(fl.flow_pairs(book.tx_inputs, book.tx_outputs), users)
+    sides = us.user_tx_sides(fl.sided_flows(book.tx_inputs, book.tx_outputs), users)
     activity = sides.agg(
         F.count(F.when(F.col("user_id").isNotNull() & (F.col("side") == fl.SIDE_SPENT), 1)).alias("n_in"),
         F.count(F.when(F.col("user_id").isNotNull() & (F.col("side") == fl.SIDE_RECEIVED), 1)).alias("n_out"),

@@ -134,3 +134,11 @@ def test_hashes_join_the_flow_table_after_the_users(spark, data_root):
     users = book.addresses.select("addr_id", F.col("addr_id").alias("user_id"))
     joins = [line for line in optimized(flow_table.flow_rows(book, users)).splitlines() if "Join LeftOuter" in line]
     assert "tx_id" in joins[0] and "tx_id" in joins[1] and "addr_id" in joins[2]
+
+
+def test_users_per_transaction_need_one_shuffle_before_and_after_the_join(spark, small_skew_limits):
+    flows = spark.range(100).selectExpr("id AS tx_id", "id % 7 AS addr_id", "id AS amount")
+    users = spark.range(7).selectExpr("id AS addr_id", "id % 3 AS user_id")
+    plan = us.user_tx_sides(fl.sided_flows(flows, flows), users)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3
