@@ -82,9 +82,9 @@ def user_activity(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def largest_payment_to_richest_user(spark: SparkSession, ledger_dir: str) -> DataFrame:
     book, users = _book_and_users(spark, ledger_dir)
     richest = fl.richest(us.user_balances(book.tx_inputs, book.tx_outputs, users), "user_id")
-    return us.largest_payment_to_richest_user(
-        richest, us.user_tx_outputs(book.tx_outputs, users), book.tx_hashes
-    )
+    # Only outputs to the richest user's own addresses are added up by transaction.
+    own = users.join(F.broadcast(richest.select("user_id")), "user_id", "left_semi")
+    return us.largest_payment_to_richest_user(richest, us.user_tx_outputs(book.tx_outputs, own), book.tx_hashes)
 
 
 def user_flows(spark: SparkSession, ledger_dir: str) -> DataFrame:

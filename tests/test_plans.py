@@ -11,7 +11,7 @@ from ledgerlens.operators import graph as gr
 from ledgerlens.operators import ownership as ow
 from ledgerlens.operators import quality as qa
 from ledgerlens.operators import users as us
-from ledgerlens.plans import address_stats, flow_table, transaction_stats
+from ledgerlens.plans import address_stats, flow_table, transaction_stats, user_stats
 from ledgerlens.plans.common import ledger
 
 
@@ -142,3 +142,9 @@ def test_users_per_transaction_need_one_shuffle_before_and_after_the_join(spark,
     plan = us.user_tx_sides(fl.sided_flows(flows, flows), users)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_only_outputs_to_the_richest_user_are_added_up(spark, data_root):
+    plan = optimized(user_stats.largest_payment_to_richest_user(spark, os.path.join(data_root, "sf0.001")))
+    per_payment = plan[plan.index("Aggregate [tx_id") :]
+    assert "Join LeftSemi" in per_payment
