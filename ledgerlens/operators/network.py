@@ -57,17 +57,18 @@ def page_rank(
     n_users = everyone.count()
     base, none = F.lit(1.0), F.lit(0.0)
 
+    # A row without weight leads from every user to itself, for the base score and the score
+    # before.  So a step reads the scores once; reading them twice would compute all earlier
+    # steps of the round twice.
+    itself = everyone.select(F.col("user_id").alias("src"), F.col("user_id").alias("dst"))
+    ways = links.select("src", "dst", "weight").unionByName(itself.withColumn("weight", F.lit(None).cast("double")))
+
     def step(scores: DataFrame) -> DataFrame:
         """The next score of every user, with the one before."""
-        paid = links.join(in_own_shuffle(scores.select(F.col("user_id").alias("src"), "score"), "src"), "src")
-        return (
-            everyone.select("user_id", base.alias("gain"), none.alias("before"))
-            .unionByName(scores.select("user_id", none.alias("gain"), F.col("score").alias("before")))
-            .unionByName(
-                paid.select(F.col("dst").alias("user_id"), (F.col("score") * F.col("weight")).alias("gain"), none.alias("before"))
-            )
-            .groupBy("user_id")
-            .agg(F.sum("gain").alias("score"), F.sum("before").alias("before"))
+        passed = ways.join(in_own_shuffle(scores.select(F.col("user_id").alias("src"), "score"), "src"), "src")
+        return passed.groupBy(F.col("dst").alias("user_id")).agg(
+            F.sum(F.coalesce(F.col("score") * F.col("weight"), base)).alias("score"),
+            F.sum(F.when(F.col("weight").isNull(), F.col("score"))).alias("before"),
         )
 
     def next_round(scores: DataFrame, scale: float) -> DataFrame:

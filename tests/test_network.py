@@ -144,6 +144,21 @@ def test_page_rank_solves_its_equation(spark, scratch):
     assert nobody.count() == 0
 
 
+def test_page_rank_computes_each_step_of_a_round_once(spark, scratch, monkeypatch):
+    plans, commit = [], nw.RoundStore.commit
+
+    def noted(store, k, rows, *args, **kwargs):
+        if k and store.folder.endswith("/scores"):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return commit(store, k, rows, *args, **kwargs)
+
+    monkeypatch.setattr(nw.RoundStore, "commit", noted)
+    people = spark.range(4).withColumnRenamed("id", "user_id")
+    payments = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (0, 2)], "src long, dst long")
+    nw.page_rank(people, payments, f"{scratch}/once")
+    assert plans and all(plan.count("Aggregate [") == nw.STEPS_PER_ROUND for plan in plans)
+
+
 def test_core_numbers_equal_peeling(spark, scratch):
     links = network(4, 60, 300)
     near = {u: {b for a, b in links if a == u} | {a for a, b in links if b == u} for u in range(105)}
